@@ -22,6 +22,14 @@ def group_neighbors(edges: DataFrame, key: str, value: str, min_degree: int = 0)
     Only nodes with at least ``min_degree`` edge rows are kept.
     """
     pairs = edges.groupBy(F.col(key).alias("node"), F.col(value).alias("nbr")).agg(F.count(F.lit(1)).alias("n"))
+    return lists_from_counts(pairs, min_degree)
+
+
+def lists_from_counts(pairs: DataFrame, min_degree: int = 0) -> DataFrame:
+    """``(node, neighbors)`` from counted pairs ``(node, nbr, n)``; a pair may occur in several rows.
+
+    Each list is ascending and repeats every neighbour as often as it was counted.
+    """
     grouped = pairs.groupBy("node").agg(
         F.sum("n").alias("degree"),
         F.sort_array(F.collect_list(F.struct("nbr", "n"))).alias("counted"),

@@ -23,6 +23,8 @@ executor loss.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import safe_divide
 from linkrank.session import cut_lineage
+from linkrank.sources.manifest import append_log, read_log
 
 HUB = "H"
 AUTHORITY = "A"
@@ -185,3 +188,66 @@ def run_until_converged(
             return nxt, r
         current = nxt
     return current, max_rounds
+
+
+_ROUND_LOG_SCHEMA = "round int, folder string, committed_ns bigint"
+
+
+def _round_log(spark, path: str) -> DataFrame:
+    """The newest committed folder of every saved round, ``(round, folder)``."""
+    log = read_log(spark, f"{path}/_rounds", _ROUND_LOG_SCHEMA)
+    newest = log.groupBy("round").agg(F.max(F.struct("committed_ns", "folder")).alias("c"))
+    return newest.select("round", F.col("c.folder").alias("folder"))
+
+
+def saved_rounds(spark, path: str) -> dict[int, str]:
+    """``{round: folder}`` of the complete rounds saved under ``path`` (a handful of small rows)."""
+    return {int(r["round"]): r["folder"] for r in _round_log(spark, path).collect()}
+
+
+def run_saved_rounds(
+    state: DataFrame,
+    links: LinkEdges,
+    rounds: int,
+    path: str,
+    schedule: str = "simultaneous",
+    start_round: int | None = None,
+) -> DataFrame:
+    """Rounds 1..``rounds`` of ``schedule``, each saved under ``path`` as soon as it finishes.
+
+    A round is written to a fresh folder and only then recorded in the round
+    log, so a round that stops half way is never read. A new call with the
+    same ``path`` continues after the last complete round (or after
+    ``start_round`` when given, which must be saved or 0) and returns
+    ``(round, node, role, prev, score)`` for every round 1..``rounds``.
+    """
+    spark = state.sparkSession
+    path = path.rstrip("/")
+    done = saved_rounds(spark, path)
+    if start_round is None:
+        start = 0
+        while start + 1 in done and start + 1 <= rounds:
+            start += 1
+    else:
+        start = start_round
+        if start and start not in done:
+            raise ValueError(f"round {start} is not saved under {path}")
+    step = SCHEDULES[schedule]
+    if start == 0:
+        current = cut_lineage(state.select(*STATE_COLUMNS))
+    else:
+        current = spark.read.parquet(f"{path}/{done[start]}").select(*STATE_COLUMNS)
+    for r in range(start + 1, rounds + 1):
+        current = cut_lineage(step(current, links))
+        folder = f"round={r}-{uuid.uuid4().hex}"
+        current.write.mode("errorifexists").parquet(f"{path}/{folder}")
+        append_log(spark.createDataFrame([(r, folder, time.time_ns())], _ROUND_LOG_SCHEMA), f"{path}/_rounds")
+    done = saved_rounds(spark, path)
+    parts = [
+        spark.read.parquet(f"{path}/{done[r]}").select(F.lit(r).cast("int").alias("round"), *STATE_COLUMNS)
+        for r in range(1, rounds + 1)
+    ]
+    result = parts[0] if parts else spark.createDataFrame([], "round int, node bigint, role string, prev double, score double")
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

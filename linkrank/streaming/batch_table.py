@@ -1,0 +1,61 @@
+"""A table written by a stream one micro-batch at a time, exactly once.
+
+``foreachBatch`` runs a batch at least once: after a stop, the last batch may
+run again. Each run of a batch writes a fresh folder and then appends
+``(batch_id, folder)`` to a commit log; readers take the newest folder of
+every batch id. A repeated batch therefore replaces, never duplicates, and a
+batch that died half way is never read.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linkrank.sources.manifest import append_log, read_log
+
+_LOG_SCHEMA = "batch_id bigint, folder string, committed_ns bigint"
+
+
+class BatchTable:
+    """Parquet batches under ``path`` with a commit log at ``path/_batches``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.path}/_batches"
+
+    def committed(self) -> dict[int, str]:
+        """``{batch_id: folder}``, newest folder per batch (one small row per batch)."""
+        log = read_log(self.spark, self._log_path, _LOG_SCHEMA)
+        newest = log.groupBy("batch_id").agg(F.max(F.struct("committed_ns", "folder")).alias("c"))
+        return {int(r["batch_id"]): r["c"]["folder"] for r in newest.collect()}
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's rows and commit them."""
+        folder = f"batch={batch_id}-{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        commit = self.spark.createDataFrame([(int(batch_id), folder, time.time_ns())], _LOG_SCHEMA)
+        append_log(commit, self._log_path)
+
+    def read(self, with_batch_id: bool = False) -> DataFrame:
+        """All committed rows (optionally with ``batch_id``)."""
+        folders = self.committed()
+        if not folders:
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumn("batch_id", F.lit(None).cast("bigint")) if with_batch_id else empty
+        parts = []
+        for batch_id, folder in sorted(folders.items()):
+            part = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+            parts.append(part.withColumn("batch_id", F.lit(batch_id).cast("bigint")) if with_batch_id else part)
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        return result
