@@ -35,3 +35,21 @@ def monthly_delay_job(spark: SparkSession, folder: str, output: str | None = Non
         lines = result.select(F.concat(F.col("airline_id").cast("string"), F.lit("\t"), F.col("profile")))
         sinks.write_lines(lines, output)
     return result
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+
+MONTHLY_AVERAGE_SQL = """
+SELECT airline_id, month::INT AS month,
+       CAST(FLOOR((2 * SUM(arr_delay_min)::HUGEINT + COUNT(arr_delay_min)) / (2.0 * COUNT(arr_delay_min))) AS BIGINT) AS average
+FROM flight_delays WHERE arr_delay_min IS NOT NULL GROUP BY airline_id, month
+"""
+
+MONTHLY_DELAY_PROFILE_SQL = (
+    f"WITH m AS ({MONTHLY_AVERAGE_SQL}),\n"
+    "p AS (SELECT airline_id, ["
+    + ", ".join(f"COALESCE(MAX(CASE WHEN month = {k} THEN average END), 0)" for k in range(1, 13))
+    + "] AS months FROM m GROUP BY airline_id)\n"
+    "SELECT airline_id, months, "
+    "array_to_string(list_transform(range(1, 13), lambda k: '(' || k || ',' || months[k] || ') '), '') AS profile FROM p"
+)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.subgraph import DEFAULT_MIN_DEGREE, DEFAULT_MIN_SUPPORT
 from linkrank.plans.ranking import rank_graph, rank_graph_converged, top_degree_seed_nodes
+from linkrank.plans.reference_sql import follower_scores_sql
 from linkrank.sources.tables import follow_edges, seed_ids
 
 
@@ -80,3 +81,16 @@ def hits_until_converged(
     """HITS run until the scores settle: ``(node, role, score, rounds)``."""
     edges, seeds = follow_edges(spark, folder), seed_ids(spark, folder)
     return rank_graph_converged(edges, seeds, min_degree, min_support)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+
+FOLLOWER_HITS_RANK_SQL = follower_scores_sql(rounds=2, schedule="simultaneous")
+
+FOLLOWER_HITS_RANK_TOP_SEEDS_SQL = follower_scores_sql(
+    rounds=2,
+    schedule="simultaneous",
+    seeds_sql="SELECT src AS node FROM follows GROUP BY src ORDER BY COUNT(*) DESC, src LIMIT 1000",
+)
+
+FOLLOWER_HITS_LITERAL_SQL = follower_scores_sql(rounds=2, schedule="frozen", columns="node, role, prev, score")

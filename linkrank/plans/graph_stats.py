@@ -175,3 +175,78 @@ __all__ = [
     "edge_table_merge",
     "summarize_sightings",
 ]
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+
+OUT_DEGREE_SQL = "SELECT src AS node, COUNT(*) AS degree FROM follows GROUP BY src"
+
+IN_DEGREE_SQL = "SELECT dst AS node, COUNT(*) AS degree FROM follows GROUP BY dst"
+
+GRAPH_SUMMARY_SQL = """
+WITH o AS (SELECT src, COUNT(*) AS c FROM follows GROUP BY src),
+     i AS (SELECT dst, COUNT(*) AS c FROM follows GROUP BY dst)
+SELECT (SELECT COUNT(*) FROM follows) AS edges,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT src, dst FROM follows)) AS distinct_edges,
+       (SELECT COUNT(*) FROM follows WHERE src = dst) AS self_loops,
+       (SELECT COUNT(*) FROM o) AS sources,
+       (SELECT COUNT(*) FROM i) AS destinations,
+       (SELECT MAX(c) FROM o) AS max_out_degree,
+       (SELECT MAX(c) FROM i) AS max_in_degree
+"""
+
+NODE_UNIVERSE_SQL = """
+WITH ids AS (
+    SELECT src AS node, TRUE AS e, FALSE AS a, FALSE AS s FROM follows
+    UNION ALL SELECT dst, TRUE, FALSE, FALSE FROM follows
+    UNION ALL SELECT account_id, FALSE, TRUE, FALSE FROM accounts
+    UNION ALL SELECT account_id, FALSE, FALSE, TRUE FROM root_set)
+SELECT node, bool_or(e) AS in_follows, bool_or(a) AS in_accounts, bool_or(s) AS is_seed
+FROM ids WHERE node IS NOT NULL GROUP BY node
+"""
+
+ORPHAN_EDGE_IDS_SQL = """
+WITH t AS (SELECT src AS node, 1 AS s, 0 AS d FROM follows UNION ALL SELECT dst, 0, 1 FROM follows)
+SELECT node, SUM(s)::BIGINT AS as_src, SUM(d)::BIGINT AS as_dst FROM t
+WHERE node NOT IN (SELECT account_id FROM accounts WHERE account_id IS NOT NULL)
+GROUP BY node
+"""
+
+DEGREE_BUCKET_HISTOGRAM_SQL = """
+WITH o AS (SELECT src, COUNT(*) AS degree FROM follows GROUP BY src),
+     b AS (SELECT degree, ((degree > 1)::INT + (degree > 2)::INT + (degree > 3)::INT + (degree > 4)::INT
+                  + (degree > 5)::INT + (degree > 6)::INT + (degree > 7)::INT + (degree > 9)::INT
+                  + (degree > 14)::INT) AS bucket FROM o)
+SELECT bucket, COUNT(*) AS sources, SUM(degree)::BIGINT AS edges, MIN(degree) AS min_degree, MAX(degree) AS max_degree
+FROM b GROUP BY bucket
+"""
+
+IN_DEGREE_RANKING_SQL = """
+WITH i AS (SELECT dst AS node, COUNT(*) AS degree FROM follows GROUP BY dst),
+     r AS (SELECT ROW_NUMBER() OVER (ORDER BY degree DESC, node) AS rank, node, degree FROM i)
+SELECT r.rank::INT AS rank, r.node, r.degree, a.handle
+FROM r LEFT JOIN accounts a ON a.account_id = r.node WHERE r.rank <= 100
+"""
+
+TOP_DEGREE_SEEDS_SQL = """
+WITH o AS (SELECT src AS node, COUNT(*) AS degree FROM follows GROUP BY src),
+     r AS (SELECT ROW_NUMBER() OVER (ORDER BY degree DESC, node) AS rank, node, degree FROM o)
+SELECT rank::INT AS rank, node, degree FROM r WHERE rank <= 1000
+"""
+
+IN_ADJACENCY_SQL = """
+SELECT dst AS node, list(src ORDER BY src) AS neighbors,
+       CAST(dst AS VARCHAR) || chr(9) || string_agg(CAST(src AS VARCHAR) || ' ', '' ORDER BY src) AS line
+FROM follows GROUP BY dst
+"""
+
+OUT_ADJACENCY_SQL = """
+SELECT src AS node, list(dst ORDER BY dst) AS neighbors,
+       CAST(src AS VARCHAR) || chr(9) || string_agg(CAST(dst AS VARCHAR) || ' ', '' ORDER BY dst) AS line
+FROM follows GROUP BY src HAVING COUNT(*) >= 50
+"""
+
+EDGE_TABLE_MERGE_SQL = """
+SELECT src, dst, COUNT(*) AS sightings, MIN(followed_at) AS first_followed_at, MAX(crawled_at) AS last_crawled_at
+FROM follows GROUP BY src, dst
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import scoring
+from linkrank.plans.reference_sql import normalized_cte, state_ctes, state_scores_sql, totals_cte
 from linkrank.session import cut_lineage
 from linkrank.sources import sinks
 from linkrank.sources import text as scans
@@ -64,3 +65,22 @@ def hits_state_rounds_job(spark: SparkSession, folder: str, rounds: int = 2, out
         sinks.write_scores(state, f"{output.rstrip('/')}/round={r}")
 
     return scoring.run_rounds(scores, links, rounds, "frozen", write_round if output is not None else None)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+
+AUTHORITY_UPDATE_SQL = f"""WITH {state_ctes()},{totals_cte("a_tot", "ie", "st0", "H", "prev")}
+SELECT s.node, s.role, s.prev, COALESCE(a.t, s.score) AS score FROM st0 s LEFT JOIN a_tot a ON a.node = s.node
+WHERE s.role = 'A'"""
+
+HUB_UPDATE_SQL = f"""WITH {state_ctes()},{totals_cte("h_tot", "oe", "st0", "A", "prev")}
+SELECT s.node, s.role, s.prev, COALESCE(h.t, s.score) AS score FROM st0 s LEFT JOIN h_tot h ON h.node = s.node
+WHERE s.role = 'H'"""
+
+NORMALIZE_SCORES_SQL = f"WITH {state_ctes()},{normalized_cte('st1', 'st0')}\nSELECT node, role, prev, score FROM st1"
+
+HITS_SQL = state_scores_sql(2, "simultaneous")
+
+HITS_ALTERNATING_SQL = state_scores_sql(2, "alternating")
+
+HITS_STATE_ROUNDS_SQL = state_scores_sql(2, "frozen")

@@ -19,6 +19,7 @@ from linkrank.operators.scoring import run_saved_rounds
 from linkrank.operators.subgraph import DEFAULT_MIN_DEGREE, DEFAULT_MIN_SUPPORT
 from linkrank.plans.graph_stats import handles_for
 from linkrank.plans.ranking import prepare_scoring, rank_graph
+from linkrank.plans.reference_sql import rounds_ctes, subgraph_ctes, subgraph_state_ctes
 from linkrank.session import scratch_path
 from linkrank.sources import sinks
 from linkrank.sources.tables import follow_edges, read_table, seed_ids
@@ -298,3 +299,64 @@ def hits_resume_after_stop(
     path = state_path or scratch_path(spark, "hits-rounds")
     saved = run_saved_rounds(prepared.initial, prepared.links, rounds, path, "simultaneous", start_round)
     return saved.select("round", "node", "role", "score")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above.
+
+_EXPANSION = subgraph_ctes()
+
+AUTHORITY_SET_SQL = f"WITH {_EXPANSION}\nSELECT node, support FROM auth"
+
+AUTHORITY_IN_ROWS_SQL = f"""WITH {_EXPANSION}
+SELECT dst AS node, list(src ORDER BY src) AS neighbors FROM e WHERE dst IN (SELECT node FROM auth) GROUP BY dst"""
+
+HUB_EXPANSION_SQL = f"WITH {_EXPANSION}\nSELECT node FROM hubs"
+
+HUB_OUT_ROWS_SQL = f"""WITH {_EXPANSION}
+SELECT src AS node, list(dst ORDER BY dst) AS neighbors FROM e WHERE src IN (SELECT node FROM hubs) GROUP BY src"""
+
+PRUNE_IN_ROWS_SQL = f"""WITH {_EXPANSION}
+SELECT dst AS node, list(src ORDER BY src) AS neighbors FROM e
+WHERE dst IN (SELECT node FROM auth) AND src IN (SELECT node FROM hubs) GROUP BY dst"""
+
+PRUNE_OUT_ROWS_SQL = f"""WITH {_EXPANSION}
+SELECT src AS node, list(dst ORDER BY dst) AS neighbors FROM e
+WHERE src IN (SELECT node FROM hubs) AND dst IN (SELECT node FROM auth) GROUP BY src"""
+
+SCORE_INIT_SQL = f"""WITH {_EXPANSION}
+SELECT node, role, 1.0::DOUBLE AS prev, 1.0::DOUBLE AS score, CAST(node AS VARCHAR) || ' ' || role || '  1 1' AS line
+FROM (SELECT node, 'H' AS role FROM hubs UNION ALL SELECT node, 'A' FROM auth)"""
+
+LINK_MERGE_SQL = f"""WITH {_EXPANSION},
+l AS (SELECT src AS node, 'O' AS direction, list(dst ORDER BY dst) AS neighbors FROM hubrows GROUP BY src
+      UNION ALL SELECT dst, 'I', list(src ORDER BY src) FROM hubrows GROUP BY dst)
+SELECT node, direction, neighbors,
+       CAST(node AS VARCHAR) || ' ' || direction || chr(9) || array_to_string(list_transform(neighbors, lambda x: CAST(x AS VARCHAR) || ' '), '') AS line
+FROM l"""
+
+BASE_SUBGRAPH_SQL = f"WITH {_EXPANSION}\nSELECT src, dst FROM se"
+
+SUBGRAPH_SUMMARY_SQL = f"""WITH {_EXPANSION}
+SELECT (SELECT COUNT(*) FROM act) AS active_sources, (SELECT COUNT(*) FROM seeds) AS seeds,
+       (SELECT COUNT(*) FROM aseed) AS active_seeds, (SELECT COUNT(*) FROM auth) AS authorities,
+       (SELECT COUNT(*) FROM hubs) AS hubs,
+       (SELECT COUNT(*) FROM hubs WHERE node IN (SELECT node FROM auth)) AS both_roles,
+       (SELECT COUNT(*) FROM se) AS scored_edges,
+       (SELECT COUNT(*) FROM hubs) + (SELECT COUNT(*) FROM auth) AS score_rows"""
+
+AUTHORITY_SUPPORT_COUNTS_SQL = f"""WITH {_EXPANSION}
+SELECT dst AS node, COUNT(*) AS support, COUNT(DISTINCT src) AS seeders FROM e
+WHERE src IN (SELECT node FROM aseed) GROUP BY dst"""
+
+SEED_CHECK_SQL = """
+WITH l AS (SELECT account_id, COUNT(*) AS times_listed FROM root_set WHERE account_id IS NOT NULL GROUP BY account_id),
+     o AS (SELECT src, COUNT(*) AS degree FROM follows GROUP BY src)
+SELECT l.account_id, l.times_listed, COALESCE(o.degree, 0) AS out_degree, COALESCE(o.degree, 0) >= 50 AS active,
+       l.account_id IN (SELECT account_id FROM accounts WHERE account_id IS NOT NULL) AS in_accounts
+FROM l LEFT JOIN o ON o.src = l.account_id
+"""
+
+HITS_RESUME_AFTER_STOP_SQL = (
+    f"WITH {_EXPANSION},{subgraph_state_ctes()},{rounds_ctes(10, 'simultaneous')}\n"
+    + "\nUNION ALL\n".join(f"SELECT {r}::INT AS round, node, role, score FROM st{r}" for r in range(1, 11))
+)

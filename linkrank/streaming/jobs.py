@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import lists_from_counts
+from linkrank.plans.reference_sql import edge_lines_ctes
 from linkrank.session import scratch_path
 from linkrank.sources.text import label_edge_lines
 from linkrank.streaming.batch_table import BatchTable
@@ -150,3 +151,14 @@ def stream_adjacency_upsert(spark: SparkSession, folder: str, table_path: str |
     upserter = AdjacencyUpserter(spark, table_path or scratch_path(spark, "adjacency"))
     upserter.run(table_stream(spark, folder, "follows", EDGE_ROWS_SCHEMA))
     return upserter.read()
+
+
+# Reference SQL (DuckDB, tables as views under their names): what each stream holds once caught up.
+
+STREAM_EDGE_INGEST_SQL = f"WITH {edge_lines_ctes()}\nSELECT file, line_no, src, dst FROM el WHERE valid"
+
+STREAM_IN_DEGREE_SQL = "SELECT dst AS node, COUNT(*) AS degree FROM follows GROUP BY dst"
+
+STREAM_ADJACENCY_UPSERT_SQL = """
+SELECT src AS node, list(dst ORDER BY dst) AS neighbors, COUNT(*) AS degree FROM follows GROUP BY src
+"""
