@@ -109,17 +109,37 @@ def normalize_scores(state: DataFrame) -> DataFrame:
     return joined.select("node", "role", "prev", safe_divide(F.col("score"), F.col("__norm")).alias("score"))
 
 
+def _tagged_edges(links: LinkEdges) -> DataFrame:
+    """Both link directions as one table ``(node, role, nbr, nbr_role)``."""
+    a = links.in_edges.select("node", F.lit(AUTHORITY).alias("role"), "nbr", F.lit(HUB).alias("nbr_role"))
+    h = links.out_edges.select("node", F.lit(HUB).alias("role"), "nbr", F.lit(AUTHORITY).alias("nbr_role"))
+    return a.unionByName(h)
+
+
+def update_both_roles(state: DataFrame, links: LinkEdges, value: str = "prev") -> DataFrame:
+    """Raw updates of both roles from the same old values, in one join and one aggregation.
+
+    Authorities sum their in-neighbours' hub ``value``; hubs sum their
+    out-neighbours' authority ``value``. Tagging the edge rows with both roles
+    lets one shuffle join and one partially aggregated sum do the work of two.
+    """
+    values = state.select(F.col("node").alias("nbr"), F.col("role").alias("nbr_role"), F.col(value).alias("v"))
+    joined = _tagged_edges(links).join(values, ["nbr", "nbr_role"], "left")
+    totals = joined.groupBy("node", "role").agg(F.sum(F.coalesce(F.col("v"), F.lit(0.0))).alias("__total"))
+    updated = state.join(totals, ["node", "role"], "left")
+    new_score = F.when(F.col("__total").isNotNull(), F.col("__total")).otherwise(F.col("score"))
+    return updated.select("node", "role", "prev", new_score.alias("score"))
+
+
 def frozen_round(state: DataFrame, links: LinkEdges) -> DataFrame:
     """One round that reads ``prev`` and never advances it: both roles update, then normalise."""
-    raw = authority_update(state, links, "prev").unionByName(hub_update(state, links, "prev"))
-    return normalize_scores(raw)
+    return normalize_scores(update_both_roles(state, links, "prev"))
 
 
 def simultaneous_round(state: DataFrame, links: LinkEdges) -> DataFrame:
     """One HITS round: ``prev`` takes ``score``, both roles update from the old values, then normalise."""
     advanced = state.withColumn("prev", F.col("score"))
-    raw = authority_update(advanced, links, "prev").unionByName(hub_update(advanced, links, "prev"))
-    return normalize_scores(raw)
+    return normalize_scores(update_both_roles(advanced, links, "prev"))
 
 
 def alternating_round(state: DataFrame, links: LinkEdges) -> DataFrame:
