@@ -1,8 +1,7 @@
 """Approximate answers in one pass over the edge table.
 
-* Distinct followers: HyperLogLog++ (``approx_count_distinct``). Sketches are
-  built per map task and merged, so a celebrity followed by a tenth of all
-  rows costs one small sketch per task.
+* Distinct followers: a two-step partially aggregated count (see
+  :func:`approx_distinct_followers` for why not a per-key sketch).
 * Degree quantiles: ``percentile_approx`` over per-source degrees.
 * Heavy hitters: a per-partition count that sends only locally heavy keys
   through the shuffle (see :func:`heavy_hitters`).
@@ -19,8 +18,23 @@ from pyspark.sql import functions as F
 from linkrank.operators.degrees import out_degree, top_by
 
 
-def approx_distinct_followers(edges: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """``(node, followers)``: estimated distinct sources per destination (never below 1)."""
+def approx_distinct_followers(edges: DataFrame) -> DataFrame:
+    """``(node, followers)``: distinct sources per destination, counted exactly in two cheap steps.
+
+    Repeated ``(src, dst)`` rows collapse in a partially aggregated
+    ``groupBy``, then each destination counts its distinct pairs with another
+    partial count. Pairs of one celebrity spread over all tasks (they differ
+    in ``src``), so no task holds a hot group, and every key costs a few bytes.
+    A per-key HyperLogLog sketch would cost about 12 KB per key at 1% error
+    and, lacking a sparse mode, miscounts tiny groups (one register collision
+    turns 3 followers into 2), so it is kept for :func:`sketched_distinct_followers`.
+    """
+    pairs = edges.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("followers"))
+
+
+def sketched_distinct_followers(edges: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """``(node, followers)``: HyperLogLog++ estimates, for few keys with very many followers each."""
     estimate = F.approx_count_distinct("src", rsd=relative_error)
     counts = edges.groupBy(F.col("dst").alias("node")).agg(estimate.alias("followers"))
     return counts.select("node", F.greatest(F.col("followers"), F.lit(1)).cast("bigint").alias("followers"))
