@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators import subgraph as sg
 from linkrank.operators.subgraph import DEFAULT_MIN_DEGREE, DEFAULT_MIN_SUPPORT
 from linkrank.plans.ranking import rank_graph, rank_graph_converged, top_degree_seed_nodes
 from linkrank.plans.reference_sql import follower_scores_sql
@@ -83,6 +84,37 @@ def hits_until_converged(
     return rank_graph_converged(edges, seeds, min_degree, min_support)
 
 
+def support_threshold(edges: DataFrame, seeds: DataFrame, min_degree: int, quantile: float) -> int:
+    """The support at ``quantile`` among candidate authorities, at least 1.
+
+    Candidates are nodes that active seeds link to; the threshold comes back
+    to the Spark driver as one number.
+    """
+    active = sg.active_sources(edges, min_degree)
+    support = sg.authority_support(edges, sg.active_seeds(seeds, active))
+    row = support.agg(F.percentile_approx("support", quantile, 10_000).alias("t")).collect()[0]
+    return max(1, int(row["t"] or 1))
+
+
+def follower_hits_rank_scaled(
+    spark: SparkSession,
+    folder: str,
+    min_degree: int = DEFAULT_MIN_DEGREE,
+    quantile: float = 0.99,
+    rounds: int = 2,
+) -> DataFrame:
+    """Flagship scoring with the support threshold taken from the data.
+
+    A fixed threshold suits one data size only; here the authorities are the
+    top 1% of candidates by support from active seeds, so the scoring has a
+    focused subgraph at any scale. Columns ``(node, role, score, min_support)``.
+    """
+    edges, seeds = follow_edges(spark, folder), seed_ids(spark, folder)
+    threshold = support_threshold(edges, seeds, min_degree, quantile)
+    scores = rank_graph(edges, seeds, min_degree, threshold, rounds)
+    return scores.select("node", "role", "score", F.lit(threshold).cast("bigint").alias("min_support"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries above.
 
 FOLLOWER_HITS_RANK_SQL = follower_scores_sql(rounds=2, schedule="simultaneous")
