@@ -111,7 +111,13 @@ def base_subgraph(
     min_degree: int = DEFAULT_MIN_DEGREE,
     min_support: int = DEFAULT_MIN_SUPPORT,
 ) -> Subgraph:
-    """Grow ``seeds`` into authorities, hubs and the distinct edges between them."""
+    """Grow ``seeds`` into authorities, hubs and the distinct edges between them.
+
+    Edges without both endpoints name no link and are dropped first. Doing it
+    once up front also gives every use of the edge table the same plan, so
+    Spark reuses the out-degree shuffle instead of recomputing it per use.
+    """
+    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
     active = active_sources(edges, min_degree)
     seeds_active = active_seeds(seeds, active)
     authorities = authority_set(edges, seeds_active, min_support)

@@ -15,12 +15,14 @@ from linkrank.functions.text import adjacency_line, degree_line, link_line, scor
 def write_lines(lines: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write a one-column DataFrame of strings as text files under a new folder.
 
-    ``num_files`` coalesces the output to that many files (the scoring state is
-    traditionally one file); by default each task writes its own file.
+    ``num_files`` limits the output to that many files (the scoring state is
+    traditionally one file); by default each task writes its own file. The
+    lines are computed in parallel and only then shuffled to the writers, so
+    a single output file does not pull the whole computation into one task.
     """
     out = lines.select(F.col(lines.columns[0]).alias("value"))
     if num_files is not None:
-        out = out.coalesce(num_files)
+        out = out.repartition(num_files)
     out.write.mode("errorifexists").text(path)
 
 

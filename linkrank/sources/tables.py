@@ -23,8 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
 
 
 def follow_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """The follow edge bag ``(src, dst)``: one row per observed edge, repeats and self-loops kept."""
-    return read_table(spark, folder, "follows", ["src", "dst"])
+    """The follow edge bag ``(src, dst)``: one row per observed edge, repeats and self-loops kept.
+
+    Rows without both endpoints name no edge and are left out.
+    """
+    edges = read_table(spark, folder, "follows", ["src", "dst"])
+    return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def seed_ids(spark: SparkSession, folder: str) -> DataFrame:
