@@ -102,3 +102,23 @@ def prune_neighbors(adjacency: DataFrame, nodes: DataFrame) -> DataFrame:
     kept = cells.join(keys, "nbr", "left_semi")
     regrouped = kept.groupBy("__row", "node").agg(F.sort_array(F.collect_list(F.struct("__pos", "nbr"))).alias("c"))
     return regrouped.select("node", F.col("c.nbr").alias("neighbors"))
+
+
+def owners_listed_by(adjacency: DataFrame, side: DataFrame) -> DataFrame:
+    """``(node)``: distinct owners of ``adjacency`` rows that ``side`` lists as a neighbour.
+
+    With active out-lists and the authorities' in-lists this is the hub set:
+    active accounts that follow at least one authority.
+    """
+    return adjacency.select("node").join(neighbor_union(side), "node", "left_semi").distinct()
+
+
+def listed_support(adjacency: DataFrame, owners: DataFrame, min_support: int) -> DataFrame:
+    """``(node, support)``: ids listed at least ``min_support`` times in the rows of ``owners``.
+
+    Repeats count. With out-lists and seed ids this is the authority set.
+    """
+    keys = owners.select(F.col(owners.columns[0]).alias("node")).distinct()
+    rows = adjacency.join(keys, "node", "left_semi")
+    counts = adjacency_edges(rows).groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("support"))
+    return counts.where(F.col("support") >= min_support)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import DEFAULT_BUCKET_BOUNDS, degree_bucket
+from linkrank.operators.numbering import number_rows
 
 
 def out_degree(edges: DataFrame) -> DataFrame:
@@ -66,3 +67,14 @@ def top_degree_seeds(degrees: DataFrame, k: int = 1000) -> DataFrame:
     """``(rank, node, degree)``: the ``k`` nodes of highest degree, ties toward the lower id."""
     ranked = top_by(degrees, k, [F.desc("degree"), F.asc("node")])
     return ranked.select("rank", "node", "degree")
+
+
+def degree_ranking(degrees: DataFrame) -> DataFrame:
+    """``(position, node, degree)``: every row ranked by degree, highest first, ties toward the lower id."""
+    return number_rows(degrees.select("node", "degree"), [F.desc("degree"), F.asc("node")])
+
+
+def bucketed_degree_order(degrees: DataFrame, bounds: Sequence[int] = DEFAULT_BUCKET_BOUNDS) -> DataFrame:
+    """``(position, node, degree, bucket)``: bands ascending, degree descending inside a band, then node."""
+    banded = with_bucket(degrees.select("node", "degree"), bounds)
+    return number_rows(banded, [F.asc("bucket"), F.desc("degree"), F.asc("node")])

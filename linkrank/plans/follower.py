@@ -14,6 +14,7 @@ from linkrank.operators import subgraph as sg
 from linkrank.operators.subgraph import DEFAULT_MIN_DEGREE, DEFAULT_MIN_SUPPORT
 from linkrank.plans.ranking import rank_graph, rank_graph_converged, top_degree_seed_nodes
 from linkrank.plans.reference_sql import follower_scores_sql
+from linkrank.sources import sinks
 from linkrank.sources.tables import follow_edges, seed_ids
 
 
@@ -23,13 +24,18 @@ def follower_hits_rank(
     min_degree: int = DEFAULT_MIN_DEGREE,
     min_support: int = DEFAULT_MIN_SUPPORT,
     rounds: int = 2,
+    output: str | None = None,
 ) -> DataFrame:
     """Hub and authority scores of the seed-grown follower subgraph: two simultaneous HITS rounds.
 
     Columns ``(node, role, score)``; a node in both sets has an ``H`` and an ``A`` row.
+    With an output folder the scores are also written there as a Parquet table.
     """
     scores = rank_graph(follow_edges(spark, folder), seed_ids(spark, folder), min_degree, min_support, rounds)
-    return scores.select("node", "role", "score")
+    result = scores.select("node", "role", "score")
+    if output is not None:
+        result.write.mode("errorifexists").parquet(output)
+    return result
 
 
 def follower_hits_rank_top_seeds(
@@ -39,11 +45,21 @@ def follower_hits_rank_top_seeds(
     min_degree: int = DEFAULT_MIN_DEGREE,
     min_support: int = DEFAULT_MIN_SUPPORT,
     rounds: int = 2,
+    seeds_output: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """As :func:`follower_hits_rank`, with the ``k`` accounts of most outgoing follows as seeds."""
+    """As :func:`follower_hits_rank`, with the ``k`` accounts of most outgoing follows as seeds.
+
+    Optional outputs: the seed ids one per line, and the scores as a Parquet table.
+    """
     edges = follow_edges(spark, folder)
     seeds = top_degree_seed_nodes(edges, k)
-    return rank_graph(edges, seeds, min_degree, min_support, rounds).select("node", "role", "score")
+    if seeds_output is not None:
+        sinks.write_node_set(seeds, seeds_output)
+    result = rank_graph(edges, seeds, min_degree, min_support, rounds).select("node", "role", "score")
+    if output is not None:
+        result.write.mode("errorifexists").parquet(output)
+    return result
 
 
 def follower_hits_literal(
@@ -52,13 +68,18 @@ def follower_hits_literal(
     min_degree: int = DEFAULT_MIN_DEGREE,
     min_support: int = DEFAULT_MIN_SUPPORT,
     rounds: int = 2,
+    output: str | None = None,
 ) -> DataFrame:
     """Scores whose previous values never advance: each node's normalised distinct degree.
 
-    Columns ``(node, role, prev, score)``; ``prev`` stays 1.0.
+    Columns ``(node, role, prev, score)``; ``prev`` stays 1.0. With an output
+    folder the score lines ``NODE ROLE PREV SCORE`` are written there.
     """
     edges, seeds = follow_edges(spark, folder), seed_ids(spark, folder)
-    return rank_graph(edges, seeds, min_degree, min_support, rounds, "frozen")
+    scores = rank_graph(edges, seeds, min_degree, min_support, rounds, "frozen")
+    if output is not None:
+        sinks.write_scores(scores, output)
+    return scores
 
 
 def hits_many_rounds(

@@ -17,13 +17,11 @@ from graphs import (
     score_map,
     worked_tuple,
 )
-from pyspark.sql import functions as F
 
 from linkrank.operators import adjacency as adj
 from linkrank.operators import scoring
 from linkrank.operators import subgraph as sg
-from linkrank.operators.degrees import out_degree, row_degree, top_degree_seeds, with_bucket
-from linkrank.operators.numbering import number_rows
+from linkrank.operators.degrees import bucketed_degree_order, degree_ranking, out_degree, row_degree, top_degree_seeds
 from linkrank.plans.ranking import prepare_scoring, rank_graph
 
 
@@ -52,9 +50,9 @@ def test_unnesting_lists_gives_back_the_edge_bag(edges):
 
 def test_degree_orderings(spark, edges):
     degrees = row_degree(adj.out_adjacency(edges, min_degree=2)).select("node", "degree")
-    global_order = number_rows(degrees, [F.desc("degree"), F.asc("node")])
+    global_order = degree_ranking(degrees)
     assert [r["node"] for r in global_order.orderBy("position").collect()] == [1, 2, 10, 3, 5]
-    banded = number_rows(with_bucket(degrees), [F.asc("bucket"), F.desc("degree"), F.asc("node")])
+    banded = bucketed_degree_order(degrees)
     assert [r["node"] for r in banded.orderBy("position").collect()] == [3, 5, 2, 10, 1]
 
 
@@ -76,8 +74,10 @@ def test_seed_expansion_steps(spark, edges):
     assert sorted(r["node"] for r in frontier.collect()) == [1, 2, 3, 4, 10]
 
     out_rows = adj.out_adjacency(edges, 2)
-    hubs = out_rows.select("node").join(frontier, "node", "left_semi").distinct()
+    hubs = adj.owners_listed_by(out_rows, in_rows)
     assert sorted(r["node"] for r in hubs.collect()) == [1, 2, 3, 10]
+    listed = adj.listed_support(out_rows, seeds, 2)
+    assert sorted((r["node"], r["support"]) for r in listed.collect()) == [(10, 2), (11, 2), (12, 2)]
     assert sorted(lists(adj.select_rows(out_rows, hubs))) == [1, 2, 3, 10]
 
     assert lists(adj.prune_neighbors(in_rows, hubs)) == {10: [1, 2, 3, 10], 11: [1, 2, 10], 12: [1, 1]}
