@@ -89,7 +89,8 @@ class EdgeTable:
         current = self.version()
         if not new_days:
             return current
-        merged = combine_summaries(self.read(), summarize_sightings(fresh))
+        batch = summarize_sightings(fresh)
+        merged = batch if current == 0 else combine_summaries(self.read(), batch)
         target = current + 1
         folder = f"v={target}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
