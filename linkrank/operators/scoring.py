@@ -167,11 +167,14 @@ def run_rounds(
 ) -> DataFrame:
     """``rounds`` rounds of ``schedule``; each round's state is checkpointed.
 
+    The starting state is not checkpointed itself: the first round's
+    checkpoint cuts whatever lineage it carries.
+
     ``on_round(r, state)`` is called after round ``r`` is materialised (for
     saving or writing each round).
     """
     step = SCHEDULES[schedule]
-    current = cut_lineage(state.select(*STATE_COLUMNS))
+    current = state.select(*STATE_COLUMNS)
     for r in range(1, rounds + 1):
         current = cut_lineage(step(current, links))
         if on_round is not None:
@@ -201,7 +204,7 @@ def run_until_converged(
     round (the largest change) comes back to the Spark driver.
     """
     step = SCHEDULES[schedule]
-    current = cut_lineage(state.select(*STATE_COLUMNS))
+    current = state.select(*STATE_COLUMNS)
     for r in range(1, max_rounds + 1):
         nxt = cut_lineage(step(current, links))
         if max_change(current, nxt) <= tolerance:
@@ -254,7 +257,7 @@ def run_saved_rounds(
             raise ValueError(f"round {start} is not saved under {path}")
     step = SCHEDULES[schedule]
     if start == 0:
-        current = cut_lineage(state.select(*STATE_COLUMNS))
+        current = state.select(*STATE_COLUMNS)
     else:
         current = spark.read.parquet(f"{path}/{done[start]}").select(*STATE_COLUMNS)
     for r in range(start + 1, rounds + 1):

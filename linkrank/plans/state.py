@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import scoring
 from linkrank.plans.reference_sql import normalized_cte, state_ctes, state_scores_sql, totals_cte
-from linkrank.session import cut_lineage
 from linkrank.sources import sinks
 from linkrank.sources import text as scans
 from linkrank.sources.tables import text_lines
@@ -21,7 +20,7 @@ def load_state(spark: SparkSession, folder: str) -> tuple[DataFrame, scoring.Lin
     """The saved scores and links; links are checkpointed because every round reads them."""
     scores = scans.scores_scan(text_lines(spark, folder, "score_lines"))
     links = scoring.LinkEdges.from_links(scans.links_scan(text_lines(spark, folder, "link_lines")))
-    return cut_lineage(scores), links.materialized()
+    return scores, links.materialized()
 
 
 def authority_update(spark: SparkSession, folder: str) -> DataFrame:
