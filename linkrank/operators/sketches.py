@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.degrees import out_degree, top_by
+from linkrank.operators.degrees import top_by
 
 
 def approx_distinct_followers(edges: DataFrame) -> DataFrame:
@@ -122,8 +122,3 @@ def approx_top_followed(
     reported = heavy.where(F.col("estimate") >= F.lit((share - support) * total))
     top = top_by(reported.select(F.col("key").alias("node"), "estimate"), limit, [F.desc("estimate"), F.asc("node")])
     return top.select(F.col("rank").cast("int").alias("rank"), "node", "estimate")
-
-
-def source_degrees(edges: DataFrame) -> DataFrame:
-    """``(node, degree)``: out-degree per source (re-exported for the sketch queries)."""
-    return out_degree(edges)
