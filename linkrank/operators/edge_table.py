@@ -6,9 +6,12 @@ and the latest crawl time. Batches of crawl days are merged in any order and
 grouping; a crawl day that was already merged is skipped, so re-running a
 batch changes nothing.
 
-Each merge writes a new version of the table into a fresh folder and then
-records the version, its folder and its crawl days in a commit log; readers
-use the newest logged version, so a merge that dies half way is never seen.
+The table is log-structured. A merge writes only its own batch, already
+folded to one row per edge, into a fresh folder and then records it, with its
+crawl days, in a commit log. A read folds the latest base and the batches
+after it (sums, minima and maxima, partially aggregated); a compaction writes
+that fold as a new base. So merging a day costs the size of the day, not of
+the table, and a merge that dies half way is never seen.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from linkrank.sources.manifest import append_log, read_log
 
 EDGE_TABLE_SCHEMA = "src bigint, dst bigint, sightings bigint, first_followed_at timestamp, last_crawled_at timestamp"
-_LOG_SCHEMA = "version int, folder string, crawl_day int"
+_LOG_SCHEMA = "seq int, folder string, crawl_day int, base boolean"
 
 
 def summarize_sightings(rows: DataFrame) -> DataFrame:
@@ -33,10 +36,9 @@ def summarize_sightings(rows: DataFrame) -> DataFrame:
     )
 
 
-def combine_summaries(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Two edge summaries folded into one (sums, earliest and latest times)."""
-    both = left.unionByName(right)
-    return both.groupBy("src", "dst").agg(
+def combine_summaries(parts: DataFrame) -> DataFrame:
+    """Edge summaries (possibly several rows per edge) folded into one row per edge."""
+    return parts.groupBy("src", "dst").agg(
         F.sum("sightings").cast("bigint").alias("sightings"),
         F.min("first_followed_at").alias("first_followed_at"),
         F.max("last_crawled_at").alias("last_crawled_at"),
@@ -44,56 +46,80 @@ def combine_summaries(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 class EdgeTable:
-    """A versioned edge table under ``path`` with a log of merged crawl days."""
+    """A log-structured edge table under ``path`` with a log of merged crawl days."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_after = compact_after
 
     @property
     def _log_path(self) -> str:
-        return f"{self.path}/_merged_days"
+        return f"{self.path}/_log"
 
-    def _log(self) -> DataFrame:
-        return read_log(self.spark, self._log_path, _LOG_SCHEMA)
+    def _entries(self) -> list[tuple[int, str, bool]]:
+        """``(seq, folder, base)`` of every committed folder (one small row per batch)."""
+        log = read_log(self.spark, self._log_path, _LOG_SCHEMA)
+        rows = log.select("seq", "folder", "base").distinct().collect()
+        return sorted((int(r["seq"]), r["folder"], bool(r["base"])) for r in rows)
 
-    def _newest(self) -> tuple[int, str | None]:
-        row = self._log().agg(F.max(F.struct("version", "folder")).alias("v")).collect()[0]["v"]
-        return (0, None) if row is None else (int(row["version"]), row["folder"])
+    def _live(self) -> list[tuple[int, str, bool]]:
+        """The latest base and the batches committed after it."""
+        entries = self._entries()
+        bases = [e for e in entries if e[2]]
+        since = bases[-1][0] if bases else 0
+        return [e for e in entries if e[0] > since or (e[0] == since and e[2])]
 
     def version(self) -> int:
-        """The newest committed version, 0 when the table is empty."""
-        return self._newest()[0]
+        """The sequence number of the newest commit, 0 when the table is empty."""
+        entries = self._entries()
+        return entries[-1][0] if entries else 0
 
     def merged_days(self) -> DataFrame:
         """``(crawl_day)`` of every merged crawl day."""
-        return self._log().select("crawl_day").distinct()
+        log = read_log(self.spark, self._log_path, _LOG_SCHEMA)
+        return log.where(F.col("crawl_day").isNotNull()).select("crawl_day").distinct()
 
     def read(self) -> DataFrame:
         """The current table, ``(src, dst, sightings, first_followed_at, last_crawled_at)``."""
-        version, folder = self._newest()
-        if version == 0:
+        live = self._live()
+        if not live:
             return self.spark.createDataFrame([], EDGE_TABLE_SCHEMA)
-        return self.spark.read.schema(EDGE_TABLE_SCHEMA).parquet(f"{self.path}/{folder}")
+        parts = [self.spark.read.schema(EDGE_TABLE_SCHEMA).parquet(f"{self.path}/{folder}") for _, folder, _ in live]
+        if len(parts) == 1:
+            return parts[0]
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        return combine_summaries(union)
+
+    def _commit(self, df: DataFrame, kind: str, days: list[int | None]) -> int:
+        seq = self.version() + 1
+        folder = f"{kind}-{seq}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        rows = [(seq, folder, None if d is None else int(d), kind == "base") for d in days]
+        append_log(self.spark.createDataFrame(rows, _LOG_SCHEMA), self._log_path)
+        return seq
 
     def merge(self, rows: DataFrame) -> int:
         """Merge sighting rows ``(src, dst, followed_at, crawled_at, crawl_day)``; returns the new version.
 
         Rows of crawl days already merged are dropped first (the set of days is
         one small row per day, so it is broadcast). When nothing new remains the
-        version stays the same.
+        version stays the same. Once more than ``compact_after`` folders are
+        live, the table is compacted into a new base.
         """
-        done = self.merged_days()
-        fresh = rows.join(F.broadcast(done), "crawl_day", "left_anti")
+        fresh = rows.join(F.broadcast(self.merged_days()), "crawl_day", "left_anti")
         new_days = [r["crawl_day"] for r in fresh.select("crawl_day").distinct().collect()]
-        current = self.version()
         if not new_days:
-            return current
-        batch = summarize_sightings(fresh)
-        merged = batch if current == 0 else combine_summaries(self.read(), batch)
-        target = current + 1
-        folder = f"v={target}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        log_rows = self.spark.createDataFrame([(target, folder, int(d)) for d in new_days], _LOG_SCHEMA)
-        append_log(log_rows, self._log_path)
-        return target
+            return self.version()
+        seq = self._commit(summarize_sightings(fresh), "batch", new_days)
+        if len(self._live()) > self.compact_after:
+            seq = self.compact()
+        return seq
+
+    def compact(self) -> int:
+        """Fold the live folders into one new base; returns its version."""
+        if len(self._live()) <= 1:
+            return self.version()
+        return self._commit(self.read(), "base", [None])

@@ -82,8 +82,8 @@ def test_edge_table_merges_in_any_grouping_and_skips_merged_days(spark, data_roo
     rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "follows.parquet"))
     once = EdgeTable(spark, f"{scratch}/once")
     once.merge(rows)
-    batched = EdgeTable(spark, f"{scratch}/batched")
-    for days in ([5, 1, 2], list(range(30, 61)), list(range(1, 30)), [1, 2]):
+    batched = EdgeTable(spark, f"{scratch}/batched", compact_after=2)
+    for days in ([5, 1, 2], list(range(30, 61)), [3], list(range(1, 30)), [1, 2]):
         batched.merge(rows.where(F.col("crawl_day").isin(days)))
     assert batched.merge(rows) == batched.version()
 
@@ -92,6 +92,8 @@ def test_edge_table_merges_in_any_grouping_and_skips_merged_days(spark, data_roo
 
     assert canon(once.read()) == canon(batched.read())
     assert once.read().agg(F.sum("sightings")).collect()[0][0] == rows.count()
+    batched.compact()
+    assert canon(once.read()) == canon(batched.read())
 
 
 def test_streams_survive_a_restart(spark, data_root, scratch):
