@@ -182,12 +182,13 @@ def run_rounds(
     return current
 
 
-def max_change(before: DataFrame, after: DataFrame) -> float:
-    """The largest absolute score change between two states (0.0 for empty states)."""
-    joined = before.select("node", "role", F.col("score").alias("__old")).join(
-        after.select("node", "role", "score"), ["node", "role"]
-    )
-    row = joined.agg(F.max(F.abs(F.col("score") - F.col("__old"))).alias("d")).collect()[0]
+def max_change(state: DataFrame) -> float:
+    """The largest ``|score - prev|`` of a state that a round just produced (0.0 when empty).
+
+    A round moves each old score into ``prev`` before it updates ``score``, so
+    this is how far the round moved any score, with no join to the old state.
+    """
+    row = state.agg(F.max(F.abs(F.col("score") - F.col("prev"))).alias("d")).collect()[0]
     return float(row["d"] or 0.0)
 
 
@@ -201,15 +202,17 @@ def run_until_converged(
     """Rounds of ``schedule`` until no score moves by more than ``tolerance``.
 
     Returns the final state and the number of rounds run. Only one number per
-    round (the largest change) comes back to the Spark driver.
+    round (the largest change) comes back to the Spark driver. ``schedule``
+    must advance ``prev`` (``alternating`` or ``simultaneous``).
     """
+    if schedule == "frozen":
+        raise ValueError("frozen rounds never advance and cannot converge")
     step = SCHEDULES[schedule]
     current = state.select(*STATE_COLUMNS)
     for r in range(1, max_rounds + 1):
-        nxt = cut_lineage(step(current, links))
-        if max_change(current, nxt) <= tolerance:
-            return nxt, r
-        current = nxt
+        current = cut_lineage(step(current, links))
+        if max_change(current) <= tolerance:
+            return current, r
     return current, max_rounds
 
 
