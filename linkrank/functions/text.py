@@ -92,7 +92,7 @@ def describe_line(file: Column, line_no: Column, line: Column, what: str) -> Col
 
 
 def id_list_text(ids: Column) -> Column:
-    """Ids rendered as the reference text layout: every id followed by one space."""
+    """Ids rendered in the adjacency text layout: every id followed by one space."""
     return F.array_join(F.transform(ids, lambda x: F.concat(x.cast("string"), F.lit(" "))), "")
 
 
