@@ -1,7 +1,7 @@
 """Command-line entry points for the batch jobs: input paths first, output folders last.
 
-    python -m linkrank.cli in-adjacency  EDGES... OUT
-    python -m linkrank.cli out-adjacency [--min-degree 50] EDGES... OUT
+    python -m linkrank.cli in-adjacency  [--max-ids N] EDGES... OUT
+    python -m linkrank.cli out-adjacency [--min-degree 50] [--max-ids N] EDGES... OUT
     python -m linkrank.cli wide-rows     [--min-tokens 50] ADJACENCY... OUT
     python -m linkrank.cli edge-text-adjacency [--min-degree 50] EDGES... IN_OUT OUT_OUT QUARANTINE_OUT
     python -m linkrank.cli degree-sort   ADJACENCY... OUT
@@ -11,7 +11,9 @@
 An input path ending in ``.parquet`` is read as a table of text lines
 ``(file, line_no, line)``; any other path as text files. Strict jobs fail
 on the first malformed line and name it. Every output folder must not
-exist yet. The session comes from ``spark-submit`` or the defaults of
+exist yet. ``--max-ids`` writes each list over several lines of at most N
+ids, so a very popular account's list is never built as one value. The
+session comes from ``spark-submit`` or the defaults of
 :func:`linkrank.session.build_session`.
 """
 
@@ -28,6 +30,7 @@ from linkrank.operators import adjacency as adj
 from linkrank.operators import scoring
 from linkrank.operators.degrees import row_degree, with_bucket
 from linkrank.operators.numbering import number_rows
+from linkrank.operators.subgraph import active_sources
 from linkrank.session import build_session
 from linkrank.sources import sinks
 from linkrank.sources import text as scans
@@ -43,10 +46,14 @@ def _split(paths: Sequence[str], outputs: int) -> tuple[list[str], list[str]]:
 def run(argv: Sequence[str], spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="linkrank", description="Link-analysis batch jobs on Spark.")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("in-adjacency", "degree-sort", "degree-buckets"):
+    for name in ("degree-sort", "degree-buckets"):
         sub.add_parser(name).add_argument("paths", nargs="+")
+    in_adj = sub.add_parser("in-adjacency")
+    in_adj.add_argument("--max-ids", type=int, default=None)
+    in_adj.add_argument("paths", nargs="+")
     out_adj = sub.add_parser("out-adjacency")
     out_adj.add_argument("--min-degree", type=int, default=50)
+    out_adj.add_argument("--max-ids", type=int, default=None)
     out_adj.add_argument("paths", nargs="+")
     wide = sub.add_parser("wide-rows")
     wide.add_argument("--min-tokens", type=int, default=50)
@@ -64,11 +71,19 @@ def run(argv: Sequence[str], spark: SparkSession | None = None) -> int:
     if args.job == "in-adjacency":
         inputs, (out,) = _split(args.paths, 1)
         edges = scans.edge_scan(read_lines(spark, inputs))
-        sinks.write_adjacency(adj.in_adjacency(edges), out)
+        if args.max_ids:
+            sinks.write_adjacency(adj.chunked_lists(edges, "dst", "src", args.max_ids), out)
+        else:
+            sinks.write_adjacency(adj.in_adjacency(edges), out)
     elif args.job == "out-adjacency":
         inputs, (out,) = _split(args.paths, 1)
         edges = scans.edge_scan(read_lines(spark, inputs))
-        sinks.write_adjacency(adj.out_adjacency(edges, args.min_degree), out)
+        if args.max_ids:
+            active = active_sources(edges, args.min_degree).select(F.col("node").alias("src"))
+            kept = edges.join(active, "src", "left_semi")
+            sinks.write_adjacency(adj.chunked_lists(kept, "src", "dst", args.max_ids), out)
+        else:
+            sinks.write_adjacency(adj.out_adjacency(edges, args.min_degree), out)
     elif args.job == "wide-rows":
         inputs, (out,) = _split(args.paths, 1)
         rows = scans.adjacency_scan(read_lines(spark, inputs))

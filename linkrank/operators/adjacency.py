@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import adjacency_line
+from linkrank.operators.numbering import running_offsets
 
 
 def group_neighbors(edges: DataFrame, key: str, value: str, min_degree: int = 0) -> DataFrame:
@@ -122,3 +123,29 @@ def listed_support(adjacency: DataFrame, owners: DataFrame, min_support: int) ->
     rows = adjacency.join(keys, "node", "left_semi")
     counts = adjacency_edges(rows).groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("support"))
     return counts.where(F.col("support") >= min_support)
+
+
+def chunked_lists(edges: DataFrame, key: str, value: str, max_ids: int) -> DataFrame:
+    """``(node, part, neighbors)``: each node's ascending list cut into lines of at most ``max_ids`` ids.
+
+    Concatenating a node's parts in ``part`` order gives its full list, repeats
+    kept. No node's list is ever one value: the counted pairs get a weighted
+    position from a range-partitioned sort (a node spanning many tasks is
+    fine), each node's first position comes from a partially aggregated
+    minimum, and every line is collected from at most ``max_ids`` entries.
+    """
+    pairs = edges.groupBy(F.col(key).alias("node"), F.col(value).alias("nbr")).agg(F.count(F.lit(1)).alias("n"))
+    placed = running_offsets(pairs, [F.asc("node"), F.asc("nbr")], "n", "pos")
+    starts = placed.groupBy("node").agg(F.min("pos").alias("__start"))
+    local = placed.join(starts, "node").select(
+        "node", "nbr", "n", (F.col("pos") - F.col("__start")).alias("lo")
+    )
+    first = F.floor(F.col("lo") / max_ids).cast("bigint")
+    last = F.floor((F.col("lo") + F.col("n") - 1) / max_ids).cast("bigint")
+    spread = local.select("node", "nbr", "n", "lo", F.explode(F.sequence(first, last)).alias("part"))
+    lo_in_part = F.greatest(F.col("lo"), F.col("part") * max_ids)
+    hi_in_part = F.least(F.col("lo") + F.col("n"), (F.col("part") + 1) * max_ids)
+    pieces = spread.select("node", "part", "nbr", (hi_in_part - lo_in_part).alias("k"))
+    grouped = pieces.groupBy("node", "part").agg(F.sort_array(F.collect_list(F.struct("nbr", "k"))).alias("c"))
+    expanded = F.flatten(F.transform("c", lambda x: F.array_repeat(x["nbr"], x["k"].cast("int"))))
+    return grouped.select("node", "part", expanded.alias("neighbors"))

@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.sources.manifest import append_log, read_log
+from linkrank.sources.manifest import append_log, empty_frame, literal_rows, read_log
 
 EDGE_TABLE_SCHEMA = "src bigint, dst bigint, sightings bigint, first_followed_at timestamp, last_crawled_at timestamp"
 _LOG_SCHEMA = "seq int, folder string, crawl_day int, base boolean"
@@ -84,7 +84,7 @@ class EdgeTable:
         """The current table, ``(src, dst, sightings, first_followed_at, last_crawled_at)``."""
         live = self._live()
         if not live:
-            return self.spark.createDataFrame([], EDGE_TABLE_SCHEMA)
+            return empty_frame(self.spark, EDGE_TABLE_SCHEMA)
         parts = [self.spark.read.schema(EDGE_TABLE_SCHEMA).parquet(f"{self.path}/{folder}") for _, folder, _ in live]
         if len(parts) == 1:
             return parts[0]
@@ -98,7 +98,7 @@ class EdgeTable:
         folder = f"{kind}-{seq}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         rows = [(seq, folder, None if d is None else int(d), kind == "base") for d in days]
-        append_log(self.spark.createDataFrame(rows, _LOG_SCHEMA), self._log_path)
+        append_log(literal_rows(self.spark, _LOG_SCHEMA, rows), self._log_path)
         return seq
 
     def merge(self, rows: DataFrame) -> int:

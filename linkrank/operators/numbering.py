@@ -49,3 +49,32 @@ def number_rows(df: DataFrame, order: Sequence[Column], position_col: str = "pos
         (F.col("__offset") + local + F.lit(1)).cast("bigint").alias(position_col),
         *[F.col(c) for c in df.columns],
     )
+
+
+def running_offsets(df: DataFrame, order: Sequence[Column], weight: str, offset_col: str = "offset") -> DataFrame:
+    """``df`` with ``offset``: the sum of ``weight`` over all rows before each row in ``order``.
+
+    The same scheme as :func:`number_rows`, with weights: a range-partitioned
+    sort, a running sum inside each partition (one partition per task, as the
+    sort already arranged), and broadcast per-partition totals. Rows must be
+    distinct on ``order`` for the offsets to be well defined.
+    """
+    part = "__part"
+    mid = "__mid"
+    tagged = cut_lineage(
+        df.orderBy(*order).select(
+            *[F.col(c) for c in df.columns],
+            F.spark_partition_id().alias(part),
+            F.monotonically_increasing_id().alias(mid),
+        )
+    )
+    totals = tagged.groupBy(part).agg(F.sum(weight).alias("__w"))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(part, F.coalesce(F.sum("__w").over(earlier), F.lit(0)).alias("__base"))
+    within = Window.partitionBy(part).orderBy(mid).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum(weight).over(within), F.lit(0))
+    withlocal = tagged.select("*", local.alias("__local"))
+    joined = withlocal.join(F.broadcast(offsets), part)
+    return joined.select(
+        *[F.col(c) for c in df.columns], (F.col("__base") + F.col("__local")).cast("bigint").alias(offset_col)
+    )

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import safe_divide
 from linkrank.session import cut_lineage
-from linkrank.sources.manifest import append_log, read_log
+from linkrank.sources.manifest import append_log, empty_frame, literal_rows, read_log
 
 HUB = "H"
 AUTHORITY = "A"
@@ -79,27 +79,32 @@ def _values(state: DataFrame, role: str, column: str) -> DataFrame:
     return _role(state, role).select(F.col("node").alias("nbr"), F.col(column).alias("v"))
 
 
-def update_role(rows: DataFrame, edges: DataFrame, neighbor_values: DataFrame) -> DataFrame:
+def _side(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def update_role(rows: DataFrame, edges: DataFrame, neighbor_values: DataFrame, small: bool = False) -> DataFrame:
     """New raw scores for ``rows`` (one role): the sum of neighbour values over each node's links.
 
     Neighbours without a value add 0, an empty link list gives 0, and a node
     with no link row keeps its score. ``prev`` is carried through unchanged.
+    ``small`` says the state is known to fit a broadcast (see :func:`state_fits_broadcast`).
     """
-    joined = edges.join(neighbor_values, "nbr", "left")
+    joined = edges.join(_side(neighbor_values, small), "nbr", "left")
     totals = joined.groupBy("node").agg(F.sum(F.coalesce(F.col("v"), F.lit(0.0))).alias("__total"))
-    updated = rows.join(totals, "node", "left")
+    updated = rows.join(_side(totals, small), "node", "left")
     new_score = F.when(F.col("__total").isNotNull(), F.col("__total")).otherwise(F.col("score"))
     return updated.select("node", "role", "prev", new_score.alias("score"))
 
 
-def authority_update(state: DataFrame, links: LinkEdges, value: str = "prev") -> DataFrame:
+def authority_update(state: DataFrame, links: LinkEdges, value: str = "prev", small: bool = False) -> DataFrame:
     """Authority rows with score = sum of the hubs' ``value`` over their in-links."""
-    return update_role(_role(state, AUTHORITY), links.in_edges, _values(state, HUB, value))
+    return update_role(_role(state, AUTHORITY), links.in_edges, _values(state, HUB, value), small)
 
 
-def hub_update(state: DataFrame, links: LinkEdges, value: str = "prev") -> DataFrame:
+def hub_update(state: DataFrame, links: LinkEdges, value: str = "prev", small: bool = False) -> DataFrame:
     """Hub rows with score = sum of the authorities' ``value`` over their out-links."""
-    return update_role(_role(state, HUB), links.out_edges, _values(state, AUTHORITY, value))
+    return update_role(_role(state, HUB), links.out_edges, _values(state, AUTHORITY, value), small)
 
 
 def normalize_scores(state: DataFrame) -> DataFrame:
@@ -116,7 +121,7 @@ def _tagged_edges(links: LinkEdges) -> DataFrame:
     return a.unionByName(h)
 
 
-def update_both_roles(state: DataFrame, links: LinkEdges, value: str = "prev") -> DataFrame:
+def update_both_roles(state: DataFrame, links: LinkEdges, value: str = "prev", small: bool = False) -> DataFrame:
     """Raw updates of both roles from the same old values, in one join and one aggregation.
 
     Authorities sum their in-neighbours' hub ``value``; hubs sum their
@@ -124,26 +129,31 @@ def update_both_roles(state: DataFrame, links: LinkEdges, value: str = "prev") -
     lets one shuffle join and one partially aggregated sum do the work of two.
     """
     values = state.select(F.col("node").alias("nbr"), F.col("role").alias("nbr_role"), F.col(value).alias("v"))
-    joined = _tagged_edges(links).join(values, ["nbr", "nbr_role"], "left")
+    joined = _tagged_edges(links).join(_side(values, small), ["nbr", "nbr_role"], "left")
     totals = joined.groupBy("node", "role").agg(F.sum(F.coalesce(F.col("v"), F.lit(0.0))).alias("__total"))
-    updated = state.join(totals, ["node", "role"], "left")
+    updated = state.join(_side(totals, small), ["node", "role"], "left")
     new_score = F.when(F.col("__total").isNotNull(), F.col("__total")).otherwise(F.col("score"))
     return updated.select("node", "role", "prev", new_score.alias("score"))
 
 
-def frozen_round(state: DataFrame, links: LinkEdges) -> DataFrame:
+def frozen_round(state: DataFrame, links: LinkEdges, small: bool = False) -> DataFrame:
     """One round that reads ``prev`` and never advances it: both roles update, then normalise."""
-    return normalize_scores(update_both_roles(state, links, "prev"))
+    return normalize_scores(update_both_roles(state, links, "prev", small))
 
 
-def simultaneous_round(state: DataFrame, links: LinkEdges) -> DataFrame:
+def simultaneous_round(state: DataFrame, links: LinkEdges, small: bool = False) -> DataFrame:
     """One HITS round: ``prev`` takes ``score``, both roles update from the old values, then normalise."""
     advanced = state.withColumn("prev", F.col("score"))
-    return normalize_scores(update_both_roles(advanced, links, "prev"))
+    return normalize_scores(update_both_roles(advanced, links, "prev", small))
+
 
+def alternating_round(state: DataFrame, links: LinkEdges, small: bool = False) -> DataFrame:
+    """One HITS round in the paper's order: authorities, normalise, then hubs from the new authorities.
 
-def alternating_round(state: DataFrame, links: LinkEdges) -> DataFrame:
-    """One HITS round in the paper's order: authorities, normalise, then hubs from the new authorities."""
+    The joins are left to adaptive execution: hinting a broadcast of the new
+    authority scores, which are computed inside the same round, made every
+    round slower than the one before, so ``small`` is not used here.
+    """
     advanced = state.withColumn("prev", F.col("score"))
     authorities = normalize_scores(authority_update(advanced, links, "score"))
     hub_values = authorities.select(F.col("node").alias("nbr"), F.col("score").alias("v"))
@@ -151,13 +161,38 @@ def alternating_round(state: DataFrame, links: LinkEdges) -> DataFrame:
     return authorities.unionByName(hubs)
 
 
-SCHEDULES: dict[str, Callable[[DataFrame, LinkEdges], DataFrame]] = {
+SCHEDULES: dict[str, Callable[[DataFrame, LinkEdges, bool], DataFrame]] = {
     "simultaneous": simultaneous_round,
     "alternating": alternating_round,
     "frozen": frozen_round,
 }
 
 
+# Bytes a score row takes in a broadcast hash table, generously: id, role, two doubles, overhead.
+_STATE_ROW_BYTES = 64
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _bytes(text: str) -> int:
+    text = text.strip().lower()
+    digits = text.rstrip("bkmgt")
+    return int(float(digits) * _UNITS.get(text[len(digits):], 1))
+
+
+def state_fits_broadcast(state: DataFrame) -> bool:
+    """Whether a score state is small enough to broadcast in every round.
+
+    The state has the same rows in every round, so it is counted once. It
+    is broadcast when its estimated size is under the session's broadcast
+    threshold; otherwise the joins are left to adaptive execution, which
+    shuffles both sides and splits skewed partitions.
+    """
+    threshold = _bytes(state.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m") or "-1")
+    if threshold <= 0:
+        return False
+    return state.count() * _STATE_ROW_BYTES <= threshold
+
+
 def run_rounds(
     state: DataFrame,
     links: LinkEdges,
@@ -175,8 +210,9 @@ def run_rounds(
     """
     step = SCHEDULES[schedule]
     current = state.select(*STATE_COLUMNS)
+    small = state_fits_broadcast(current)
     for r in range(1, rounds + 1):
-        current = cut_lineage(step(current, links))
+        current = cut_lineage(step(current, links, small))
         if on_round is not None:
             on_round(r, current)
     return current
@@ -209,8 +245,9 @@ def run_until_converged(
         raise ValueError("frozen rounds never advance and cannot converge")
     step = SCHEDULES[schedule]
     current = state.select(*STATE_COLUMNS)
+    small = state_fits_broadcast(current)
     for r in range(1, max_rounds + 1):
-        current = cut_lineage(step(current, links))
+        current = cut_lineage(step(current, links, small))
         if max_change(current) <= tolerance:
             return current, r
     return current, max_rounds
@@ -263,17 +300,18 @@ def run_saved_rounds(
         current = state.select(*STATE_COLUMNS)
     else:
         current = spark.read.parquet(f"{path}/{done[start]}").select(*STATE_COLUMNS)
+    small = state_fits_broadcast(current)
     for r in range(start + 1, rounds + 1):
-        current = cut_lineage(step(current, links))
+        current = cut_lineage(step(current, links, small))
         folder = f"round={r}-{uuid.uuid4().hex}"
         current.write.mode("errorifexists").parquet(f"{path}/{folder}")
-        append_log(spark.createDataFrame([(r, folder, time.time_ns())], _ROUND_LOG_SCHEMA), f"{path}/_rounds")
+        append_log(literal_rows(spark, _ROUND_LOG_SCHEMA, [(r, folder, time.time_ns())]), f"{path}/_rounds")
     done = saved_rounds(spark, path)
     parts = [
         spark.read.parquet(f"{path}/{done[r]}").select(F.lit(r).cast("int").alias("round"), *STATE_COLUMNS)
         for r in range(1, rounds + 1)
     ]
-    result = parts[0] if parts else spark.createDataFrame([], "round int, node bigint, role string, prev double, score double")
+    result = parts[0] if parts else empty_frame(spark, "round int, node bigint, role string, prev double, score double")
     for part in parts[1:]:
         result = result.unionByName(part)
     return result

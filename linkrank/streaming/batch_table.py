@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.sources.manifest import append_log, read_log
+from linkrank.sources.manifest import append_log, empty_frame, literal_rows, read_log
 
 _LOG_SCHEMA = "batch_id bigint, folder string, committed_ns bigint"
 
@@ -42,14 +42,14 @@ class BatchTable:
         """Store one micro-batch's rows and commit them."""
         folder = f"batch={batch_id}-{uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        commit = self.spark.createDataFrame([(int(batch_id), folder, time.time_ns())], _LOG_SCHEMA)
+        commit = literal_rows(self.spark, _LOG_SCHEMA, [(int(batch_id), folder, time.time_ns())])
         append_log(commit, self._log_path)
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
         """All committed rows (optionally with ``batch_id``)."""
         folders = self.committed()
         if not folders:
-            empty = self.spark.createDataFrame([], self.schema)
+            empty = empty_frame(self.spark, self.schema)
             return empty.withColumn("batch_id", F.lit(None).cast("bigint")) if with_batch_id else empty
         parts = []
         for batch_id, folder in sorted(folders.items()):

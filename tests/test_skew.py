@@ -93,3 +93,21 @@ def test_scores_with_hot_keys(spark, skew_settings):
     assert set(got) == set(expected) and ("A", CELEBRITY) in got
     for key, value in expected.items():
         assert got[key] == pytest.approx(value, abs=1e-12)
+
+
+@pytest.mark.parametrize("max_ids", [1, 7, 100])
+def test_chunked_lists_cut_every_list_into_bounded_lines(spark, max_ids):
+    rows = star_edges() + [(5, 6)] * 9
+    lines = adj.chunked_lists(edges_df(spark, rows).repartition(5), "dst", "src", max_ids).collect()
+    assert all(0 < len(r["neighbors"]) <= max_ids for r in lines)
+    joined = defaultdict(list)
+    for r in sorted(lines, key=lambda r: (r["node"], r["part"])):
+        joined[r["node"]].extend(r["neighbors"])
+    followers = defaultdict(list)
+    for s, d in rows:
+        followers[d].append(s)
+    assert dict(joined) == {k: sorted(v) for k, v in followers.items()}
+    parts = defaultdict(list)
+    for r in lines:
+        parts[r["node"]].append(r["part"])
+    assert all(sorted(p) == list(range(len(p))) for p in parts.values())
