@@ -170,3 +170,29 @@ def test_edge_text_adjacency_quarantines(spark, scratch):
     assert read_text(outs[1]) == ["1\t10 11 "]
     bad = spark.read.parquet(outs[2]).select("line").collect()
     assert sorted(r["line"] for r in bad) == ["", "src,dst"]
+
+
+def test_more_command_line_jobs(spark, scratch):
+    # Made-up saved state, adjacency and edge text for the test.
+    with open(f"{scratch}/scores.txt", "w") as fh:
+        fh.write("10 A  1 1\n11 A  1 1\n1 H  1 1\n2 H  1 1\n")
+    with open(f"{scratch}/links.txt", "w") as fh:
+        fh.write("10 I\t1 2 \n11 I\t1 \n1 O\t10 11 \n2 O\t10 \n")
+    assert cli.run(["hits-state", "--rounds", "2", "--schedule", "frozen", f"{scratch}/scores.txt", f"{scratch}/links.txt", f"{scratch}/rounds"], spark) == 0
+    final = sorted(read_text(f"{scratch}/rounds/round=2"))
+    assert [line.split(" ")[:3] for line in final] == [["1", "H", "1.0"], ["10", "A", "1.0"], ["11", "A", "1.0"], ["2", "H", "1.0"]]
+
+    with open(f"{scratch}/adj.txt", "w") as fh:
+        fh.write("1\t" + " ".join(str(i) for i in range(49)) + " \n2\t5 6 \n3\t\n")
+    assert cli.run(["wide-rows", "--min-tokens", "50", f"{scratch}/adj.txt", f"{scratch}/wide"], spark) == 0
+    assert [line.split("\t")[0] for line in read_text(f"{scratch}/wide")] == ["1"]
+    assert cli.run(["degree-buckets", f"{scratch}/adj.txt", f"{scratch}/bands"], spark) == 0
+    assert read_text(f"{scratch}/bands/bucket=9") == ["1\t49"]
+    assert read_text(f"{scratch}/bands/bucket=1") == ["2\t2"]
+    assert read_text(f"{scratch}/bands/bucket=0") == ["3\t0"]
+
+    with open(f"{scratch}/edges.txt", "w") as fh:
+        fh.write("".join(f"{s} 10\n" for s in range(1, 8)))
+    assert cli.run(["in-adjacency", "--max-ids", "3", f"{scratch}/edges.txt", f"{scratch}/chunks"], spark) == 0
+    lines = read_text(f"{scratch}/chunks")
+    assert sorted(lines) == ["10\t1 2 3 ", "10\t4 5 6 ", "10\t7 "]
