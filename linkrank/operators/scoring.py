@@ -14,6 +14,9 @@ and a ``groupBy(node).sum``. The sum is partially aggregated on the map side,
 so an authority followed by a third of all hubs costs one partial row per
 map task. Normalising divides each role by its L2 norm: the two norms are a
 two-row aggregate, joined back by broadcast (a bound of one row per role).
+The score state has the same rows every round; it is counted once and, when
+its size fits the broadcast threshold, broadcast so the edge rows are never
+shuffled for the join (see :func:`state_fits_broadcast`).
 
 Rounds are chained by a loop in the Spark driver; each round's state is
 checkpointed to the reliable checkpoint folder, which cuts the plan (it
