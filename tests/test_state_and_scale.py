@@ -207,3 +207,19 @@ def test_flagship_plan_stays_in_the_jvm_and_prunes_columns(spark, data_root):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<src:bigint,dst:bigint>" in plan
+
+
+def test_state_broadcast_follows_the_threshold(spark):
+    state = spark.createDataFrame([(i, "H", 1.0, 1.0) for i in range(100)], "node bigint, role string, prev double, score double")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "-1")
+        assert not scoring.state_fits_broadcast(state)
+        spark.conf.set(key, "1k")
+        assert not scoring.state_fits_broadcast(state)
+        spark.conf.set(key, "10MB")
+        assert scoring.state_fits_broadcast(state)
+    finally:
+        spark.conf.set(key, old)
+    assert scoring._bytes("10485760b") == scoring._bytes("10m") == 10 * 1024 * 1024
