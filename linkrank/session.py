@@ -84,3 +84,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     versioned edge tables) write there when the caller names no folder.
     """
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def store_rows(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    Besides cutting lineage this tells Spark the true size of the rows, so a
+    later join can choose a broadcast from the size of the files instead of an
+    estimate taken from the tables they came from.
+    """
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
