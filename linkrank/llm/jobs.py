@@ -8,6 +8,7 @@ from linkrank.llm.decontamination import find_overlaps
 from linkrank.llm.mixing import mix_sources
 from linkrank.llm.repetition import repetition_rules
 from linkrank.llm.sharding import assign_shards
+from linkrank.llm.warc import read_archives, write_archives
 from linkrank.sources.tables import read_table
 
 SHARD_BYTES = 64 << 20
@@ -31,3 +32,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents repeated so that small sources supply more of the text, in random order."""
     return mix_sources(read_table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, equal payloads once, and list the records read back from them."""
+    archives = write_archives(read_table(spark, folder, "pages"))
+    return read_archives(archives, with_payload=False).drop("url", "payload")
