@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.llm.decontamination import find_overlaps
 from linkrank.llm.mixing import mix_sources
+from linkrank.llm.personal_data import find_personal_data
 from linkrank.llm.repetition import repetition_rules
 from linkrank.llm.sharding import assign_shards
+from linkrank.llm.token_files import read_token_files, write_token_files
 from linkrank.llm.warc import read_archives, write_archives
 from linkrank.sources.tables import read_table
 
@@ -38,3 +42,14 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, equal payloads once, and list the records read back from them."""
     archives = write_archives(read_table(spark, folder, "pages"))
     return read_archives(archives, with_payload=False).drop("url", "payload")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return find_personal_data(read_table(spark, folder, "documents"))
+
+
+def document_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the ids of all documents to token files and describe each document as read back from them."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return read_token_files(write_token_files(read_table(spark, folder, "documents"), vocabulary, end_id=1))
