@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.llm.decontamination import find_overlaps
 from linkrank.llm.mixing import mix_sources
+from linkrank.llm.neighbours import quality_scores
 from linkrank.llm.personal_data import find_personal_data
 from linkrank.llm.repetition import repetition_rules
 from linkrank.llm.sharding import assign_shards
+from linkrank.llm.simhash import near_copies
 from linkrank.llm.token_files import read_token_files, write_token_files
 from linkrank.llm.warc import read_archives, write_archives
 from linkrank.sources.tables import read_table
@@ -53,3 +55,13 @@ def document_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | No
     """Write the ids of all documents to token files and describe each document as read back from them."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return read_token_files(write_token_files(read_table(spark, folder, "documents"), vocabulary, end_id=1))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, judged by its nearest labelled neighbours."""
+    return quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -58,17 +58,22 @@ def text_bytes(column: pa.Array) -> Texts:
     return Texts(raw[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def row_runs(column: pa.Array, max_rows: int | None = None) -> Iterator[tuple[int, int]]:
+    """Cut a text column into runs of rows with at most ``SLICE_BYTES`` of text (one row at least)."""
+    offsets, row = text_bytes(column).offsets, 0
+    while row < len(column):
+        last = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+        last = min(max(last, row + 1), len(column), row + (max_rows or len(column)))
+        yield row, last
+        row = last
+
+
 def slices(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Cut record batches into runs of rows with at most ``SLICE_BYTES`` of text (one row at least)."""
+    """Record batches cut into such runs, each with the bytes of its texts."""
     for batch in batches:
-        offsets = text_bytes(batch.column(text_column)).offsets
-        row = 0
-        while row < batch.num_rows:
-            last = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
-            last = min(max(last, row + 1), batch.num_rows)
+        for row, last in row_runs(batch.column(text_column)):
             part = batch.slice(row, last - row)
             yield part, text_bytes(part.column(text_column))
-            row = last
 
 
 def binary_runs(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
