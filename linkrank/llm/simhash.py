@@ -9,8 +9,10 @@ each partition gets its own threshold. If the thresholds add up to ``MAX_BITS``
 less the number of partitions plus one, two linked fingerprints agree within the
 threshold in at least one partition. Dynamic programming over the partitions
 finds the thresholds with the fewest expected probes and candidates, from bit
-statistics of all fingerprints. A fingerprint that meets no other one in any
-partition has no link and is done.
+statistics of all fingerprints. The same holds for the bits outside the partition
+in which two fingerprints agree, so these are partitioned and probed once more
+together with it. This keeps chance meetings rare among very many fingerprints.
+A fingerprint that meets no other one has no link and is done.
 
 **Verify.** Two fingerprints differ in at most two bits exactly if some 64-bit
 number is within one bit of both. Every candidate therefore names the 65 numbers
@@ -83,17 +85,22 @@ def bit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"first": first, "second": second, "n": together.ravel().astype(np.int64)})
 
 
-def group_bits(together: np.ndarray, n: int, parts: int) -> list[list[int]]:
-    """Split the bits into ``parts`` groups of like size, each grown by its most correlated bits."""
+def correlations(together: np.ndarray, n: int) -> np.ndarray:
+    """How strongly each two bits are related, from 0 to 1."""
     share = together.diagonal() / n
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9))
-    related = np.abs((together / n - np.outer(share, share)) / np.outer(spread, spread))
-    left, groups = set(range(BITS)), []
+    return np.abs((together / n - np.outer(share, share)) / np.outer(spread, spread))
+
+
+def group_bits(bits: list[int], related: np.ndarray, parts: int) -> list[list[int]]:
+    """Split the bits into ``parts`` groups of like size, each grown by its most correlated bits."""
+    left, groups = set(bits), []
     for part in range(parts):
-        group = [min(left, key=lambda b: (-related[b, list(left)].sum(), b))]
-        left.remove(group[0])
-        while len(group) < (BITS - sum(map(len, groups))) // (parts - part):
-            group.append(min(left, key=lambda b: (-related[b, group].sum(), b)))
+        size = len(left) // (parts - part)
+        group: list[int] = []
+        while len(group) < size:
+            near = group or sorted(left)
+            group.append(min(left, key=lambda b: (-related[b, near].sum(), b)))
             left.remove(group[-1])
         groups.append(sorted(group))
     return groups
@@ -127,19 +134,30 @@ def allot_thresholds(groups: list[list[int]], share: np.ndarray, n: int) -> tupl
     return best[MAX_BITS - len(groups) + 1]
 
 
-def plan_probes(prints: DataFrame) -> list[tuple[list[int], int]]:
-    """The partitions and thresholds to probe, from the bits of all ``prints``."""
+def partition(bits: list[int], related: np.ndarray, share: np.ndarray, n: int) -> list[tuple[list[int], int]]:
+    """The cheapest partitions of these bits with their thresholds, without those left out."""
+    plans = []
+    for parts in range(1, MAX_BITS + 2):
+        groups = group_bits(bits, related, parts)
+        cost, thresholds = allot_thresholds(groups, share, n)
+        plans.append((cost, [(g, t) for g, t in zip(groups, thresholds, strict=True) if t >= 0]))
+    return min(plans)[1]
+
+
+def plan_probes(prints: DataFrame) -> list[int]:
+    """Masks to probe with: two linked fingerprints are equal under at least one of them."""
     counted = prints.select("fingerprint").mapInArrow(bit_counts, "first bigint, second bigint, n bigint")
     together = np.zeros((BITS, BITS))
     for first, second, n in counted.groupBy("first", "second").agg(F.sum("n")).collect():
         together[first, second] = n
     n = max(1, prints.count())
-    plans = []
-    for parts in range(1, MAX_BITS + 2):
-        groups = group_bits(together, n, parts)
-        cost, thresholds = allot_thresholds(groups, together.diagonal() / n, n)
-        plans.append((cost, [(g, t) for g, t in zip(groups, thresholds, strict=True) if t >= 0]))
-    return min(plans)[1]
+    statistics = correlations(together, n), together.diagonal() / n, n
+    masks = set()
+    for group, threshold in partition(list(range(BITS)), *statistics):
+        rest = partition([b for b in range(BITS) if b not in group], *statistics)
+        inner = [mask for other, most in rest for mask in probe_masks(other, most)]
+        masks |= {outer | mask for outer in probe_masks(group, threshold) for mask in inner}
+    return sorted(masks)
 
 
 def signed(number: int) -> int:
@@ -161,8 +179,12 @@ def probe_masks(group: list[int], threshold: int) -> list[int]:
 
 def candidates(prints: DataFrame) -> DataFrame:
     """The fingerprints that meet another one in some partition."""
-    masks = [signed(mask) for group, threshold in plan_probes(prints) for mask in probe_masks(group, threshold)]
-    probes = F.array(*(F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("kept")) for i, m in enumerate(masks)))
+    probes = F.array(
+        *(
+            F.struct(F.lit(number).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(signed(mask))).alias("kept"))
+            for number, mask in enumerate(plan_probes(prints))
+        )
+    )
     probed = prints.select("fingerprint", F.inline(probes))
     met = probed.groupBy("mask", "kept").count().where("count > 1").drop("count")
     return probed.join(met, ["mask", "kept"], "left_semi").select("fingerprint").distinct()

@@ -58,11 +58,13 @@ def text_bytes(column: pa.Array) -> Texts:
     return Texts(raw[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def row_runs(column: pa.Array, max_rows: int | None = None) -> Iterator[tuple[int, int]]:
-    """Cut a text column into runs of rows with at most ``SLICE_BYTES`` of text (one row at least)."""
+def row_runs(
+    column: pa.Array, max_rows: int | None = None, max_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[int, int]]:
+    """Cut a text column into runs of rows with at most ``max_bytes`` of text (one row at least)."""
     offsets, row = text_bytes(column).offsets, 0
     while row < len(column):
-        last = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[row] + max_bytes, side="right")) - 1
         last = min(max(last, row + 1), len(column), row + (max_rows or len(column)))
         yield row, last
         row = last
