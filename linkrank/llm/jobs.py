@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.llm.decontamination import find_overlaps
+from linkrank.llm.likelihood import likelihood_scores
 from linkrank.llm.mixing import mix_sources
 from linkrank.llm.neighbours import quality_scores
 from linkrank.llm.personal_data import find_personal_data
@@ -65,3 +66,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is of good quality, judged by its nearest labelled neighbours."""
     return quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How well language models learned from the corpus predict every document."""
+    return likelihood_scores(read_table(spark, folder, "documents"))
