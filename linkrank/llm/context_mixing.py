@@ -51,7 +51,7 @@ def hashed_contexts(data: np.ndarray, places: np.ndarray, depth: np.ndarray) ->
     """Per predictor, a hash of the bytes before each place; ``depth`` counts the bytes before it in its text."""
     found, state = [], np.zeros(len(places), np.uint32)
     for back in range(1, max(ORDERS) + 1):
-        before = np.where(depth >= back, data[places - back] + np.uint32(1), np.uint32(0))
+        before = np.where(depth >= back, data[np.maximum(places - back, 0)] + np.uint32(1), np.uint32(0))
         state = (state + before) * MIX
         state ^= state >> np.uint32(15)
         if back in ORDERS:

@@ -85,7 +85,7 @@ def scored_rows(shared):
                     "doc_id": rows.column("doc_id"),
                     "n_words": np.bincount(text, minlength=n),
                     "frequent_words": np.bincount(text[known], minlength=n),
-                    "frequent_score": np.bincount(text, weights=logs[codes], minlength=n),
+                    "frequent_score": np.bincount(text, weights=logs[codes], minlength=n).astype(np.float64),
                     "score": np.concatenate(bits) * -np.log10(2),
                     "rare": pa.ListArray.from_arrays(bounds, pa.array(hashes[code])),
                     "times": pa.ListArray.from_arrays(bounds, pa.array(times)),
