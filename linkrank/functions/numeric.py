@@ -14,13 +14,14 @@ DEFAULT_BUCKET_BOUNDS = (1, 2, 3, 4, 5, 6, 7, 9, 14)
 def half_up_average(total: Column, count: Column) -> Column:
     """``floor(total / count + 0.5)`` as an integer, exactly: halves round toward +infinity.
 
-    Computed as ``floor((2 * total + count) / (2 * count))`` in decimal arithmetic,
-    so -2.5 gives -2 and 2.5 gives 3 with no floating-point error. Spark's
+    Computed as ``floor((2 * total + count) / (2 * count))`` in whole numbers: the
+    remainder is taken off before dividing, because a decimal quotient is itself
+    rounded to a few places. So -2.5 gives -2 and 2.5 gives 3, where Spark's
     ``round`` would send -2.5 to -3.
     """
     numerator = (F.lit(2) * total.cast("decimal(38,0)")) + count.cast("decimal(38,0)")
     denominator = F.lit(2) * count.cast("decimal(38,0)")
-    return F.floor(numerator / denominator).cast("bigint")
+    return ((numerator - F.pmod(numerator, denominator)) / denominator).cast("bigint")
 
 
 def degree_bucket(degree: Column, bounds: Sequence[int] = DEFAULT_BUCKET_BOUNDS) -> Column:

@@ -134,7 +134,8 @@ def update_both_roles(state: DataFrame, links: LinkEdges, value: str = "prev", s
     values = state.select(F.col("node").alias("nbr"), F.col("role").alias("nbr_role"), F.col(value).alias("v"))
     joined = _tagged_edges(links).join(_side(values, small), ["nbr", "nbr_role"], "left")
     totals = joined.groupBy("node", "role").agg(F.sum(F.coalesce(F.col("v"), F.lit(0.0))).alias("__total"))
-    updated = state.join(_side(totals, small), ["node", "role"], "left")
+    # There is a total for every linked node, of which a small state may hold few: never force a broadcast.
+    updated = state.join(totals, ["node", "role"], "left")
     new_score = F.when(F.col("__total").isNotNull(), F.col("__total")).otherwise(F.col("score"))
     return updated.select("node", "role", "prev", new_score.alias("score"))
 
@@ -242,7 +243,8 @@ def run_until_converged(
 
     Returns the final state and the number of rounds run. Only one number per
     round (the largest change) comes back to the Spark driver. ``schedule``
-    must advance ``prev`` (``alternating`` or ``simultaneous``).
+    must advance ``prev`` (``alternating`` or ``simultaneous``). Scores that have
+    not settled after ``max_rounds`` are an error, not a result.
     """
     if schedule == "frozen":
         raise ValueError("frozen rounds never advance and cannot converge")
@@ -253,7 +255,7 @@ def run_until_converged(
         current = cut_lineage(step(current, links, small))
         if max_change(current) <= tolerance:
             return current, r
-    return current, max_rounds
+    raise RuntimeError(f"the scores still moved by more than {tolerance} after {max_rounds} rounds")
 
 
 _ROUND_LOG_SCHEMA = "round int, folder string, committed_ns bigint"
@@ -271,6 +273,24 @@ def saved_rounds(spark, path: str) -> dict[int, str]:
     return {int(r["round"]): r["folder"] for r in _round_log(spark, path).collect()}
 
 
+def input_fingerprint(state: DataFrame, links: LinkEdges, schedule: str) -> str:
+    """A short text that changes with the starting scores, the links or the schedule."""
+    parts = [schedule]
+    for table in (state.select(*STATE_COLUMNS), links.in_edges, links.out_edges):
+        row = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+        parts.append(f"{row[0]}/{row[1] or 0}")
+    return " ".join(parts)
+
+
+def check_same_input(spark, path: str, fingerprint: str) -> None:
+    """Note what the rounds under ``path`` start from, or refuse rounds that started from something else."""
+    noted = read_log(spark, f"{path}/_input", "fingerprint string").first()
+    if noted is None:
+        append_log(literal_rows(spark, "fingerprint string", [(fingerprint,)]), f"{path}/_input")
+    elif noted["fingerprint"] != fingerprint:
+        raise ValueError(f"the rounds saved under {path} belong to other input or parameters")
+
+
 def run_saved_rounds(
     state: DataFrame,
     links: LinkEdges,
@@ -285,10 +305,12 @@ def run_saved_rounds(
     log, so a round that stops half way is never read. A new call with the
     same ``path`` continues after the last complete round (or after
     ``start_round`` when given, which must be saved or 0) and returns
-    ``(round, node, role, prev, score)`` for every round 1..``rounds``.
+    ``(round, node, role, prev, score)`` for every round 1..``rounds``. Rounds
+    saved for another starting state, other links or another schedule are refused.
     """
     spark = state.sparkSession
     path = path.rstrip("/")
+    check_same_input(spark, path, input_fingerprint(state, links, schedule))
     done = saved_rounds(spark, path)
     if start_round is None:
         start = 0
@@ -305,9 +327,10 @@ def run_saved_rounds(
         current = spark.read.parquet(f"{path}/{done[start]}").select(*STATE_COLUMNS)
     small = state_fits_broadcast(current)
     for r in range(start + 1, rounds + 1):
-        current = cut_lineage(step(current, links, small))
         folder = f"round={r}-{uuid.uuid4().hex}"
-        current.write.mode("errorifexists").parquet(f"{path}/{folder}")
+        step(current, links, small).write.mode("errorifexists").parquet(f"{path}/{folder}")
+        # The saved round is also what the next one starts from.
+        current = spark.read.parquet(f"{path}/{folder}").select(*STATE_COLUMNS)
         append_log(literal_rows(spark, _ROUND_LOG_SCHEMA, [(r, folder, time.time_ns())]), f"{path}/_rounds")
     done = saved_rounds(spark, path)
     parts = [

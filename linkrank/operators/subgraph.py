@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import group_neighbors
 from linkrank.operators.degrees import out_degree
+from linkrank.session import store_rows
 
 DEFAULT_MIN_DEGREE = 50
 DEFAULT_MIN_SUPPORT = 1500
@@ -120,7 +121,8 @@ def base_subgraph(
     edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
     active = active_sources(edges, min_degree)
     seeds_active = active_seeds(seeds, active)
-    authorities = authority_set(edges, seeds_active, min_support)
+    # Stored, the authorities have a known size, so Spark need not shuffle the edge table to find their hubs.
+    authorities = store_rows(authority_set(edges, seeds_active, min_support))
     hub_rows = edges_into(edges, authorities, active)
     scored = hub_rows.distinct()
     return Subgraph(active, seeds_active, authorities, hub_rows, scored)

@@ -22,18 +22,27 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "linkrank") -> SparkSession:
-    """A session with the settings the library relies on (for local runs and tools)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+def build_session(
+    master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "linkrank"
+) -> SparkSession:
+    """A session with the settings the library relies on.
+
+    Whatever ``spark-submit`` or the cluster has set stays as it is. Without any
+    master, Spark runs on all cores of this machine.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    if shuffle_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -43,8 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The session's own setting wins: a folder already set on the context, else
     ``spark.checkpoint.dir``. Only when neither exists does the library choose
-    one: a fresh temporary folder when the master is local (the machine is the
-    whole cluster), otherwise a folder under the shared warehouse location.
+    one, a fresh temporary folder, and only when the master is local and the
+    machine is the whole cluster. On a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,8 +69,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if sc.master.startswith("local"):
             configured = tempfile.mkdtemp(prefix="linkrank-checkpoints-")
         else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            configured = warehouse.rstrip("/") + "/_linkrank_checkpoints"
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -44,7 +44,9 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The log table at ``path``, or an empty DataFrame of ``schema`` when nothing is committed yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty_frame(spark, schema)
 
 

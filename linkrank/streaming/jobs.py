@@ -26,11 +26,14 @@ EDGE_ROWS_SCHEMA = "src bigint, dst bigint, followed_at timestamp, crawled_at ti
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files ``<name>*.parquet`` of ``folder`` as a stream (each new file is new input)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """The table ``name`` of ``folder`` as a stream; each new file is new input.
+
+    A table is a file or a folder of part files named ``<name>*.parquet``.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_until_caught_up(stream: DataFrame, handle_batch, checkpoint: str) -> None:
