@@ -34,6 +34,8 @@ STRETCH = 512
 #: Weights at the start of every document, by predictor and then for the constant input.
 START_WEIGHTS = (0.25, 0.45, 0.5, 0.0)
 RATE = 0.3
+#: Log-odds beyond which no prediction goes; the product over a byte's bits then stays in range.
+MOST_CERTAIN = np.float32(10)
 #: Bytes of text scored and counted at once.
 SCORED_BYTES, COUNTED_BYTES = 1 << 20, 2 << 20
 
@@ -115,16 +117,19 @@ def text_bits(texts: Texts, odds: np.ndarray) -> np.ndarray:
         depth = runs(np.full(len(rows), done), lengths)
         contexts = hashed_contexts(texts.data, places, depth)
         first = np.cumsum(lengths) - lengths
+        # One over the probability of each byte: its bits' costs are multiplied and need one logarithm.
+        rarity = np.ones(len(places), np.float32)
         for gate, (node, bit) in enumerate(bits_of(texts.data[places])):
             inputs = [odds[order][slot(context, node)] for order, context in enumerate(contexts)]
             own = weights[gate][rows]
             mixed = np.repeat(own[:, -1], lengths)
             for order, given in enumerate(inputs):
                 mixed += np.repeat(own[:, order], lengths) * given
-            sign = bit.astype(np.float32) * 2 - 1
-            wrong = np.exp(np.clip(-sign * mixed, -20, 20))
-            bits[rows] += np.add.reduceat(np.log2(1 + wrong), first, dtype=np.float64)
+            sign = bit.astype(np.float32) * np.float32(2) - np.float32(1)
+            wrong = np.exp(np.clip(-sign * mixed, -MOST_CERTAIN, MOST_CERTAIN))
+            rarity *= 1 + wrong
             missed = sign * wrong / (1 + wrong)
             steps = [np.add.reduceat(missed * given, first) for given in inputs] + [np.add.reduceat(missed, first)]
             weights[gate][rows] = own + RATE * np.stack(steps, axis=1) / lengths[:, None]
+        bits[rows] += np.add.reduceat(np.log2(rarity), first, dtype=np.float64)
     return bits
