@@ -106,22 +106,26 @@ def group_bits(bits: list[int], related: np.ndarray, parts: int) -> list[list[in
     return groups
 
 
-def expected_cost(group: list[int], share: np.ndarray, n: int, threshold: int) -> float:
-    """Rows per fingerprint for probing a partition and verifying who meets another one there.
-
-    Threshold -1 leaves the partition out. The chance that two fingerprints
-    agree within the threshold adds up over the bits in which they may differ.
-    """
-    if threshold < 0:
-        return 0.0
+def meeting_chance(group: list[int], share: np.ndarray, threshold: int) -> float:
+    """The chance that two fingerprints differ in at most ``threshold`` bits of a group."""
     near = np.zeros(threshold + 1)
     near[0] = 1.0
     for differ in (2 * share * (1 - share))[group]:
         near = near * (1 - differ) + np.r_[0.0, near[:-1]] * differ
-    return math.comb(len(group), threshold) + BALL * min(1.0, n * near.sum())
+    return float(near.sum())
+
+
+def expected_cost(group: list[int], share: np.ndarray, n: float, threshold: int) -> float:
+    """Rows per fingerprint for probing a partition and verifying who meets one of ``n`` others there.
+
+    Threshold -1 leaves the partition out.
+    """
+    if threshold < 0:
+        return 0.0
+    return math.comb(len(group), threshold) + BALL * min(1.0, n * meeting_chance(group, share, threshold))
 
 
-def allot_thresholds(groups: list[list[int]], share: np.ndarray, n: int) -> tuple[float, list[int]]:
+def allot_thresholds(groups: list[list[int]], share: np.ndarray, n: float) -> tuple[float, list[int]]:
     """The cheapest thresholds of at least -1 that add up to ``MAX_BITS - len(groups) + 1``."""
     best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
     for group in groups:
@@ -134,7 +138,7 @@ def allot_thresholds(groups: list[list[int]], share: np.ndarray, n: int) -> tupl
     return best[MAX_BITS - len(groups) + 1]
 
 
-def partition(bits: list[int], related: np.ndarray, share: np.ndarray, n: int) -> list[tuple[list[int], int]]:
+def partition(bits: list[int], related: np.ndarray, share: np.ndarray, n: float) -> list[tuple[list[int], int]]:
     """The cheapest partitions of these bits with their thresholds, without those left out."""
     plans = []
     for parts in range(1, MAX_BITS + 2):
@@ -151,10 +155,12 @@ def plan_probes(prints: DataFrame) -> list[int]:
     for first, second, n in counted.groupBy("first", "second").agg(F.sum("n")).collect():
         together[first, second] = n
     n = max(1, prints.count())
-    statistics = correlations(together, n), together.diagonal() / n, n
+    related, share = correlations(together, n), together.diagonal() / n
     masks = set()
-    for group, threshold in partition(list(range(BITS)), *statistics):
-        rest = partition([b for b in range(BITS) if b not in group], *statistics)
+    for group, threshold in partition(list(range(BITS)), related, share, n):
+        # Only those who met in the first partition are left to be told apart.
+        met = n * meeting_chance(group, share, threshold)
+        rest = partition([b for b in range(BITS) if b not in group], related, share, met)
         inner = [mask for other, most in rest for mask in probe_masks(other, most)]
         masks |= {outer | mask for outer in probe_masks(group, threshold) for mask in inner}
     return sorted(masks)
