@@ -95,7 +95,8 @@ def update_role(rows: DataFrame, edges: DataFrame, neighbor_values: DataFrame, s
     """
     joined = edges.join(_side(neighbor_values, small), "nbr", "left")
     totals = joined.groupBy("node").agg(F.sum(F.coalesce(F.col("v"), F.lit(0.0))).alias("__total"))
-    updated = rows.join(_side(totals, small), "node", "left")
+    # There is a total for every linked node, of which a small state may hold few: never force a broadcast.
+    updated = rows.join(totals, "node", "left")
     new_score = F.when(F.col("__total").isNotNull(), F.col("__total")).otherwise(F.col("score"))
     return updated.select("node", "role", "prev", new_score.alias("score"))
 
@@ -154,14 +155,13 @@ def simultaneous_round(state: DataFrame, links: LinkEdges, small: bool = False)
 def alternating_round(state: DataFrame, links: LinkEdges, small: bool = False) -> DataFrame:
     """One HITS round in the paper's order: authorities, normalise, then hubs from the new authorities.
 
-    The joins are left to adaptive execution: hinting a broadcast of the new
-    authority scores, which are computed inside the same round, made every
-    round slower than the one before, so ``small`` is not used here.
+    The raw authority scores are stored before they are used, because their norm,
+    the result and the hubs' update all read them.
     """
     advanced = state.withColumn("prev", F.col("score"))
-    authorities = normalize_scores(authority_update(advanced, links, "score"))
+    authorities = normalize_scores(cut_lineage(authority_update(advanced, links, "score", small)))
     hub_values = authorities.select(F.col("node").alias("nbr"), F.col("score").alias("v"))
-    hubs = normalize_scores(update_role(_role(advanced, HUB), links.out_edges, hub_values))
+    hubs = normalize_scores(update_role(_role(advanced, HUB), links.out_edges, hub_values, small))
     return authorities.unionByName(hubs)
 
 

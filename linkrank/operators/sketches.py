@@ -3,19 +3,19 @@
 * Distinct followers: a two-step partially aggregated count (see
   :func:`approx_distinct_followers` for why not a per-key sketch).
 * Degree quantiles: ``percentile_approx`` over per-source degrees.
-* Heavy hitters: a per-partition count that sends only locally heavy keys
-  through the shuffle (see :func:`heavy_hitters`).
+* Most-followed accounts: a partially aggregated count (see
+  :func:`approx_top_followed`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.degrees import top_by
+from linkrank.operators.degrees import in_degree, top_by
+from linkrank.session import store_rows
 
 
 def approx_distinct_followers(edges: DataFrame) -> DataFrame:
@@ -78,47 +78,15 @@ def sampled_band_bounds(
     )
 
 
-def heavy_hitters(keys: DataFrame, support: float = 1e-4) -> DataFrame:
-    """``(key, estimate)`` for keys that are frequent in at least one partition.
+def approx_top_followed(edges: DataFrame, share: float = 0.01, limit: int = 100) -> DataFrame:
+    """``(rank, node, estimate)``: accounts that more than ``share`` of all edges lead to.
 
-    Each partition counts its own keys (vectorised in pandas) and emits only
-    those above ``support`` of its rows; the estimate is the sum of the
-    emitted counts. Every dropped local count is at most ``support`` times its
-    partition's rows, so an estimate falls short of the true count by at most
-    ``support * N`` and is never above it. Only locally heavy keys are shuffled.
+    The partially aggregated count ships one row per task and account, so it is
+    exact for less than a sketch costs. It is stored once and read twice, for the
+    total and for the accounts above it, so the edge table is read in one pass.
+    At most ``limit`` rows, ranked by estimate descending, ties toward the lower id.
     """
-
-    # Defined here so it travels to the executors by value, with pandas as its only import.
-    def count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            vc = batch["key"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        kept = counts[counts > support * rows]
-        if len(kept):
-            yield pd.DataFrame({"key": kept.index.astype("int64"), "n": kept.to_numpy().astype("int64")})
-
-    local = keys.select(F.col(keys.columns[0]).alias("key")).mapInPandas(count_partition, "key bigint, n bigint")
-    return local.groupBy("key").agg(F.sum("n").cast("bigint").alias("estimate"))
-
-
-def approx_top_followed(
-    edges: DataFrame, share: float = 0.01, limit: int = 100, support: float = 1e-4
-) -> DataFrame:
-    """``(rank, node, estimate)``: accounts whose in-degree may exceed ``share`` of all edges.
-
-    Estimates are at most ``support * N`` below the true in-degree. A node is
-    reported when its estimate reaches ``(share - support) * N``, so every
-    node above ``share`` is reported and none below ``share - support``; at
-    most ``limit`` rows, ranked by estimate descending, ties toward the lower
-    id. ``N`` is the row count (a metadata-cheap count, one number).
-    """
-    total = edges.count()
-    heavy = heavy_hitters(edges.select("dst"), support)
-    reported = heavy.where(F.col("estimate") >= F.lit((share - support) * total))
-    top = top_by(reported.select(F.col("key").alias("node"), "estimate"), limit, [F.desc("estimate"), F.asc("node")])
-    return top.select(F.col("rank").cast("int").alias("rank"), "node", "estimate")
+    counts = store_rows(in_degree(edges))
+    total = counts.agg(F.coalesce(F.sum("degree"), F.lit(0))).first()[0]
+    reported = counts.where(F.col("degree") > share * total).select("node", F.col("degree").alias("estimate"))
+    return top_by(reported, limit, [F.desc("estimate"), F.asc("node")]).select("rank", "node", "estimate")

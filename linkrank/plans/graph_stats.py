@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import adjacency_line
 from linkrank.operators import adjacency as adj
 from linkrank.operators.degrees import bucket_histogram, in_degree, out_degree, top_by, top_degree_seeds
 from linkrank.operators.edge_table import EdgeTable
@@ -142,6 +143,38 @@ def out_adjacency_job(
     return result
 
 
+def chunked_adjacency_export(
+    spark: SparkSession,
+    folder: str,
+    max_ids: int = 1000,
+    min_degree: int = 50,
+    in_output: str | None = None,
+    out_output: str | None = None,
+) -> DataFrame:
+    """``(node, direction, piece, ids, line)``: follower (``I``) and followed (``O``) lists in lines of bounded length.
+
+    Only a list's last line holds fewer than ``max_ids`` ids, so no list has to be
+    one value. Followed lists are those of accounts with at least ``min_degree`` edges.
+    """
+    edges = follow_edges(spark, folder)
+    active = out_degree(edges).where(F.col("degree") >= min_degree).select(F.col("node").alias("src"))
+
+    def pieces(rows: DataFrame, direction: str, key: str, value: str, output: str | None) -> DataFrame:
+        cut = adj.chunked_lists(rows, key, value, max_ids).select(
+            "node",
+            F.lit(direction).alias("direction"),
+            (F.col("part") + 1).alias("piece"),
+            F.size("neighbors").cast("bigint").alias("ids"),
+            adjacency_line(F.col("node"), F.col("neighbors")).alias("line"),
+        )
+        if output is not None:
+            sinks.write_lines(cut.select("line"), output)
+        return cut
+
+    followers = pieces(edges, "I", "dst", "src", in_output)
+    return followers.unionByName(pieces(edges.join(active, "src", "left_semi"), "O", "src", "dst", out_output))
+
+
 def edge_table_merge(spark: SparkSession, folder: str, table_path: str | None = None, days_per_batch: int | None = None) -> DataFrame:
     """One row per distinct edge with sightings, first follow time and last crawl time.
 
@@ -236,3 +269,14 @@ EDGE_TABLE_MERGE_SQL = """
 SELECT src, dst, COUNT(*) AS sightings, MIN(followed_at) AS first_followed_at, MAX(crawled_at) AS last_crawled_at
 FROM follows GROUP BY src, dst
 """
+
+CHUNKED_ADJACENCY_SQL = """
+WITH r AS (
+  SELECT dst AS node, 'I' AS direction, src AS nbr, ROW_NUMBER() OVER (PARTITION BY dst ORDER BY src) - 1 AS pos FROM follows
+  UNION ALL
+  SELECT src, 'O', dst, ROW_NUMBER() OVER (PARTITION BY src ORDER BY dst) - 1 FROM follows
+  WHERE src IN (SELECT src FROM follows GROUP BY src HAVING COUNT(*) >= 50))
+SELECT node, direction, pos // 1000 + 1 AS piece, COUNT(*) AS ids,
+       CAST(node AS VARCHAR) || chr(9) || string_agg(CAST(nbr AS VARCHAR) || ' ', '' ORDER BY nbr) AS line
+FROM r GROUP BY node, direction, pos // 1000 + 1
+"""

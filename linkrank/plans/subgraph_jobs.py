@@ -8,13 +8,13 @@ step by step. All of them share :func:`linkrank.operators.subgraph.base_subgraph
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import link_line
 from linkrank.operators import subgraph as sg
 from linkrank.operators.adjacency import group_neighbors
-from linkrank.operators.degrees import out_degree
+from linkrank.operators.degrees import out_degree, top_by
 from linkrank.operators.scoring import run_saved_rounds
 from linkrank.operators.subgraph import DEFAULT_MIN_DEGREE, DEFAULT_MIN_SUPPORT
 from linkrank.plans.graph_stats import handles_for
@@ -246,16 +246,25 @@ def seed_check(spark: SparkSession, folder: str, min_degree: int = DEFAULT_MIN_D
     )
 
 
-def score_order(score: Column) -> list[Column]:
-    """Sort keys for scores, highest first, treating scores within relative 1e-12 as equal.
+#: Scores closer than this, relative to the higher one, count as equal in a ranking.
+SCORE_TIE = 1e-12
 
-    A positive score is split into its decimal exponent and a mantissa rounded
-    to 11 decimals; ties on both fall through to the next key (the node id).
+
+def top_scores(scores: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows of highest ``score`` with their ``rank``; nearly equal scores rank by lower ``node``.
+
+    In descending order, a score within ``SCORE_TIE`` of the one before it ties
+    with it. Only the values down to just below the k-th score matter. However many
+    rows tie, these are at most ``k`` values and the few thousand doubles that lie
+    within so small a distance, so they are ordered and broadcast on their own.
     """
-    positive = score > 0
-    exponent = F.when(positive, F.floor(F.log10(score))).otherwise(F.lit(-10_000))
-    mantissa = F.when(positive, F.round(score / F.pow(F.lit(10.0), exponent), 11)).otherwise(score)
-    return [exponent.desc(), mantissa.desc()]
+    least = scores.orderBy(F.desc("score")).limit(k).agg(F.min("score")).first()[0]
+    near = scores.where(F.col("score") >= F.lit(least) * (1 - SCORE_TIE))
+    down = Window.orderBy(F.desc("score"))
+    above = F.lag("score").over(down)
+    steps = near.select("score").distinct().withColumn("step", (above - F.col("score") > above * SCORE_TIE).cast("int"))
+    tied = steps.select("score", F.coalesce(F.sum("step").over(down), F.lit(0)).alias("tie"))
+    return top_by(near.join(F.broadcast(tied), "score"), k, [F.asc("tie"), F.asc("node")]).drop("tie")
 
 
 def top_ranked_accounts(
@@ -267,16 +276,11 @@ def top_ranked_accounts(
 ) -> DataFrame:
     """``(role, rank, node, score, handle)``: the ``k`` strongest hubs and authorities of the flagship run."""
     scores = rank_graph(follow_edges(spark, folder), seed_ids(spark, folder), min_degree, min_support)
-    order = [*score_order(F.col("score")), F.asc("node")]
-    tops = []
-    for role in ("H", "A"):
-        top = scores.where(F.col("role") == role).orderBy(*order).limit(k)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-        tops.append(ranked)
+    tops = [top_scores(scores.where(F.col("role") == role), k) for role in ("H", "A")]
     report = tops[0].unionByName(tops[1])
     accounts = read_table(spark, folder, "accounts", ["account_id", "handle"])
     return handles_for(report, accounts).select(
-        "role", F.col("rank").cast("int").alias("rank"), "node", "score", "handle"
+        "role", "rank", "node", "score", "handle"
     )
 
 

@@ -72,6 +72,15 @@ def test_top_ranked_accounts_match_a_sorted_list(spark, data_root):
         assert [r["handle"] for r in got] == [handles.get(r["node"]) for r in expected]
 
 
+def test_scores_tie_within_a_relative_distance(spark):
+    scores = [(5, 1.0), (4, 1.0 - 5e-13), (3, 1.0 - 4e-12), (9, 0.5), (8, 0.5), (1, 0.5 * (1 - 5e-13)), (2, 0.4)]
+    df = spark.createDataFrame(scores, "node bigint, score double")
+    for k in (1, 2, 4, 10):
+        top = subgraph_jobs.top_scores(df, k).orderBy("rank").collect()
+        assert [r["node"] for r in top] == [4, 5, 3, 1, 8, 9, 2][:k]
+    assert subgraph_jobs.top_scores(df.limit(0), 3).count() == 0
+
+
 def test_sampled_bounds_split_sources_evenly(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     follows = spark.read.parquet(os.path.join(folder, "follows.parquet")).select("src").collect()
