@@ -62,15 +62,18 @@ def hashed_contexts(data: np.ndarray, places: np.ndarray, depth: np.ndarray) ->
 
 
 def slot(context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The slot of a context and the bits of the current byte so far."""
-    return ((context + node * NODE_MIX) * MIX) >> np.uint32(32 - SLOT_BITS)
+    """The slot of a context and the hashed bits of the current byte so far."""
+    found = context + node
+    found *= MIX
+    found >>= np.uint32(32 - SLOT_BITS)
+    return found
 
 
 def bits_of(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight bits: the bits before it, with a leading one, and the bit."""
+    """For each of the eight bits: a hash of the bits before it, with a leading one, and the bit."""
     marked = values.astype(np.uint32) | np.uint32(256)
     for bit in range(8):
-        yield marked >> np.uint32(8 - bit), (values >> np.uint8(7 - bit)) & np.uint8(1)
+        yield (marked >> np.uint32(8 - bit)) * NODE_MIX, (values >> np.uint8(7 - bit)) & np.uint8(1)
 
 
 def context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,16 +123,21 @@ def text_bits(texts: Texts, odds: np.ndarray) -> np.ndarray:
         # One over the probability of each byte: its bits' costs are multiplied and need one logarithm.
         rarity = np.ones(len(places), np.float32)
         for gate, (node, bit) in enumerate(bits_of(texts.data[places])):
-            inputs = [odds[order][slot(context, node)] for order, context in enumerate(contexts)]
+            inputs = [table.take(slot(context, node)) for table, context in zip(odds, contexts, strict=True)]
             own = weights[gate][rows]
             mixed = np.repeat(own[:, -1], lengths)
             for order, given in enumerate(inputs):
                 mixed += np.repeat(own[:, order], lengths) * given
-            sign = bit.astype(np.float32) * np.float32(2) - np.float32(1)
-            wrong = np.exp(np.clip(-sign * mixed, -MOST_CERTAIN, MOST_CERTAIN))
-            rarity *= 1 + wrong
-            missed = sign * wrong / (1 + wrong)
+            against = np.float32(1) - bit.astype(np.float32) * np.float32(2)
+            # In place from here: the log-odds against the bit, then its odds, then how far the prediction missed.
+            mixed *= against
+            np.clip(mixed, -MOST_CERTAIN, MOST_CERTAIN, out=mixed)
+            missed = np.exp(mixed, out=mixed)
+            inverse = 1 + missed
+            rarity *= inverse
+            missed /= inverse
+            missed *= against
             steps = [np.add.reduceat(missed * given, first) for given in inputs] + [np.add.reduceat(missed, first)]
-            weights[gate][rows] = own + RATE * np.stack(steps, axis=1) / lengths[:, None]
+            weights[gate][rows] = own - RATE * np.stack(steps, axis=1) / lengths[:, None]
         bits[rows] += np.add.reduceat(np.log2(rarity), first, dtype=np.float64)
     return bits
