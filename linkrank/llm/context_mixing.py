@@ -27,7 +27,7 @@ from linkrank.llm.words import Texts, row_runs, text_bytes
 
 #: Bytes of context that each predictor sees.
 ORDERS = (2, 3, 5)
-SLOT_BITS = 18
+SLOT_BITS = 19
 SLOTS = 1 << SLOT_BITS
 #: Bytes of a document after which its weights are refined.
 STRETCH = 512
@@ -36,11 +36,13 @@ START_WEIGHTS = (0.25, 0.45, 0.5, 0.0)
 RATE = 0.3
 #: Log-odds beyond which no prediction goes; the product over a byte's bits then stays in range.
 MOST_CERTAIN = np.float32(10)
+#: Texts whose stretches are mixed at once; the arrays for so many stay in the processor's cache.
+MIXED_TEXTS = 16
 #: Bytes of text scored and counted at once.
-SCORED_BYTES, COUNTED_BYTES = 1 << 20, 2 << 20
+SCORED_BYTES, COUNTED_BYTES = 4 << 20, 2 << 20
 
 MIX = np.uint32(0x9E3779B1)
-NODE_MIX = np.uint32(0x85EBCA6B)
+HALF_MIX = np.uint32(0x85EBCA6B)
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -49,47 +51,56 @@ def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
 
 
-def hashed_contexts(data: np.ndarray, places: np.ndarray, depth: np.ndarray) -> list[np.ndarray]:
-    """Per predictor, a hash of the bytes before each place; ``depth`` counts the bytes before it in its text."""
-    found, state = [], np.zeros(len(places), np.uint32)
+def hashed_contexts(texts: Texts) -> list[np.ndarray]:
+    """Per predictor, a hash of the bytes that come before each place in its text."""
+    lengths = np.diff(texts.offsets)
+    depth = runs(np.zeros(len(lengths), np.int64), lengths).astype(np.uint32)
+    bytes_read = texts.data + np.uint32(1)
+    found, state = [], np.zeros(len(texts.data), np.uint32)
     for back in range(1, max(ORDERS) + 1):
-        before = np.where(depth >= back, data[np.maximum(places - back, 0)] + np.uint32(1), np.uint32(0))
-        state = (state + before) * MIX
+        state[back:] += bytes_read[:-back] * (depth[back:] >= back)
+        state *= MIX
         state ^= state >> np.uint32(15)
         if back in ORDERS:
-            found.append(state)
+            found.append(state.copy())
     return found
 
 
-def slot(context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The slot of a context and the hashed bits of the current byte so far."""
-    found = context + node
-    found *= MIX
-    found >>= np.uint32(32 - SLOT_BITS)
-    return found
+#: For each bit of each byte value: the bits before it in its half of the byte, with a leading one.
+BITS_BEFORE = np.stack([(np.arange(256) >> 8 - bit & (1 << bit % 4) - 1) | 1 << bit % 4 for bit in range(8)])
+#: For each bit of each byte value, 0 or 1.
+ONES = np.stack([np.arange(256) >> 7 - bit & 1 for bit in range(8)])
+AGAINST = (1 - 2 * ONES).astype(np.float32)
+
 
+def slots(context: np.ndarray, byte: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Where the eight bits of each byte are predicted in its context.
 
-def bits_of(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight bits: a hash of the bits before it, with a leading one, and the bit."""
-    marked = values.astype(np.uint32) | np.uint32(256)
-    for bit in range(8):
-        yield (marked >> np.uint32(8 - bit)) * NODE_MIX, (values >> np.uint8(7 - bit)) & np.uint8(1)
+    The first half of a byte has 16 neighbouring slots, chosen by the context, and
+    the second half 16 others, chosen by the context and the first half. A byte thus
+    touches two places in memory, not eight. ``before`` is ``BITS_BEFORE`` of the bytes.
+    """
+    group = np.stack([context, context + (byte >> 4 | np.uint32(16)) * HALF_MIX])
+    group *= MIX
+    group >>= np.uint32(32 - SLOT_BITS + 4)
+    return (before.reshape(2, 4, -1) + (group.astype(np.intp) << 4)[:, None]).reshape(8, -1)
 
 
 def context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slot of each predictor, how many bits a task's texts have there and how many are ones."""
-    totals = np.zeros((len(ORDERS), 2 * SLOTS), np.int64)
+    totals = np.zeros((len(ORDERS), 2 * SLOTS))
     for batch in batches:
         column = batch.column("text")
         for row, last in row_runs(column, max_bytes=COUNTED_BYTES):
             texts = text_bytes(column[row:last])
-            places = np.arange(len(texts.data))
-            depth = places - np.repeat(texts.offsets[:-1], np.diff(texts.offsets))
-            contexts = hashed_contexts(texts.data, places, depth)
-            for node, bit in bits_of(texts.data):
-                for order, context in enumerate(contexts):
-                    totals[order] += np.bincount(slot(context, node) * np.uint32(2) + bit, minlength=2 * SLOTS)
-    by_slot = totals.reshape(-1, 2)
+            for order, context in enumerate(hashed_contexts(texts)):
+                # Most contexts are followed by the same byte many times, so each such pair is spelled out once.
+                pairs = pa.array(context.astype(np.int64) << 8 | texts.data).value_counts()
+                pair, times = (pairs.field(part).to_numpy() for part in ("values", "counts"))
+                before, byte = (pair >> 8).astype(np.uint32), pair.astype(np.uint8)
+                used = slots(before, byte, BITS_BEFORE.take(byte, axis=1)) * 2 + ONES.take(byte, axis=1)
+                totals[order] += np.bincount(used.ravel(), weights=np.tile(times, 8), minlength=2 * SLOTS)
+    by_slot = totals.reshape(-1, 2).astype(np.int64)
     used = np.flatnonzero(by_slot.any(axis=1))
     for part in np.array_split(used, len(used) // 100_000 + 1):
         yield pa.RecordBatch.from_pydict({"slot": part, "zeros": by_slot[part, 0], "ones": by_slot[part, 1]})
@@ -112,32 +123,37 @@ def text_bits(texts: Texts, odds: np.ndarray) -> np.ndarray:
     """The cost of every text in bits; an empty text costs nothing."""
     starts, sizes = texts.offsets[:-1], np.diff(texts.offsets)
     bits = np.zeros(len(sizes))
-    weights = np.tile(np.array(START_WEIGHTS, np.float32), (8, len(sizes), 1))
+    contexts = hashed_contexts(texts)
+    weights = np.tile(np.array(START_WEIGHTS, np.float32)[:, None, None], (1, 8, len(sizes)))
     for done in range(0, int(sizes.max(initial=0)), STRETCH):
-        rows = np.flatnonzero(sizes > done)
-        lengths = np.minimum(sizes[rows] - done, STRETCH)
-        places = runs(starts[rows] + done, lengths)
-        depth = runs(np.full(len(rows), done), lengths)
-        contexts = hashed_contexts(texts.data, places, depth)
-        first = np.cumsum(lengths) - lengths
-        # One over the probability of each byte: its bits' costs are multiplied and need one logarithm.
-        rarity = np.ones(len(places), np.float32)
-        for gate, (node, bit) in enumerate(bits_of(texts.data[places])):
-            inputs = [table.take(slot(context, node)) for table, context in zip(odds, contexts, strict=True)]
-            own = weights[gate][rows]
-            mixed = np.repeat(own[:, -1], lengths)
-            for order, given in enumerate(inputs):
-                mixed += np.repeat(own[:, order], lengths) * given
-            against = np.float32(1) - bit.astype(np.float32) * np.float32(2)
-            # In place from here: the log-odds against the bit, then its odds, then how far the prediction missed.
+        reading = np.flatnonzero(sizes > done)
+        for rows in np.split(reading, range(MIXED_TEXTS, len(reading), MIXED_TEXTS)):
+            lengths = np.minimum(sizes[rows] - done, STRETCH)
+            places = runs(starts[rows] + done, lengths)
+            first = np.cumsum(lengths) - lengths
+            byte = texts.data[places]
+            before, against = BITS_BEFORE.take(byte, axis=1), AGAINST.take(byte, axis=1)
+            # From here on by predictor, bit of the byte, and place.
+            inputs = np.empty((len(ORDERS), *before.shape), np.float32)
+            for table, context, given in zip(odds, contexts, inputs, strict=True):
+                # Slots are always in range; "clip" only spares NumPy a buffer.
+                table.take(slots(context[places], byte, before), out=given, mode="clip")
+            own = weights[:, :, rows]
+            spread = np.repeat(own, lengths, axis=2)
+            mixed = spread[-1]
+            for weight, given in zip(spread, inputs, strict=False):
+                weight *= given
+                mixed += weight
+            # In place: the log-odds against each bit, then its odds, then how far the prediction missed.
             mixed *= against
             np.clip(mixed, -MOST_CERTAIN, MOST_CERTAIN, out=mixed)
             missed = np.exp(mixed, out=mixed)
             inverse = 1 + missed
-            rarity *= inverse
             missed /= inverse
             missed *= against
-            steps = [np.add.reduceat(missed * given, first) for given in inputs] + [np.add.reduceat(missed, first)]
-            weights[gate][rows] = own - RATE * np.stack(steps, axis=1) / lengths[:, None]
-        bits[rows] += np.add.reduceat(np.log2(rarity), first, dtype=np.float64)
+            inputs *= missed
+            steps = np.concatenate([np.add.reduceat(inputs, first, axis=2), np.add.reduceat(missed, first, axis=1)[None]])
+            weights[:, :, rows] = own - np.float32(RATE) * steps / lengths.astype(np.float32)
+            # One over the probability of a byte is the product over its bits, so it needs one logarithm.
+            bits[rows] += np.add.reduceat(np.log2(inverse.prod(axis=0)), first, dtype=np.float64)
     return bits
