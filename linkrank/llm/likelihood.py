@@ -18,11 +18,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.context_mixing import SCORED_BYTES, fit_predictors, text_bits
-from linkrank.llm.words import Texts, row_runs, slices, split_words, text_bytes
+from linkrank.llm.context_mixing import BLOCK_BYTES, START_WEIGHTS, ContextCounts, add_scores, count_contexts, missing_contexts
+from linkrank.llm.words import Texts, slices, split_words
 from linkrank.session import store_rows
 
 FREQUENT_SHARE = 1 << 20
@@ -53,18 +54,23 @@ def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Learned:
-    """What every task needs: the predictors, and the frequent words with their counts, sorted by hash."""
+    """What every task needs: the frequent contexts, the first weights, and the frequent words with their counts, sorted by hash."""
 
-    odds: np.ndarray
+    contexts: ContextCounts
+    weights: np.ndarray
     words: np.ndarray
     counts: np.ndarray
 
 
 def scored_rows(shared):
-    """The Arrow function that scores texts, and lists the words whose counts are still to be joined."""
+    """The Arrow function that scores the words of texts, and lists the words and contexts whose counts are still to be joined.
+
+    It also deals the texts into blocks; the first row of a slice lists the contexts for all of it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned: Learned = shared.value
+        task, read = TaskContext.get().partitionId(), 0
         for rows, texts in slices(batches, "text"):
             n = rows.num_rows
             text, codes, hashes = hashed_words(texts)
@@ -78,15 +84,18 @@ def scored_rows(shared):
             pairs, times = np.unique(text[~known] * max(1, len(hashes)) + codes[~known], return_counts=True)
             of_text, code = np.divmod(pairs, max(1, len(hashes)))
             bounds = np.searchsorted(of_text, np.arange(n + 1)).astype(np.int32)
-            column = rows.column("text")
-            bits = [text_bits(text_bytes(column[a:b]), learned.odds) for a, b in row_runs(column, max_bytes=SCORED_BYTES)]
+            missing = missing_contexts(texts, learned.contexts)
+            block = task << 32 | read // BLOCK_BYTES
+            read += len(texts.data)
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": rows.column("doc_id"),
                     "n_words": np.bincount(text, minlength=n),
                     "frequent_words": np.bincount(text[known], minlength=n),
                     "frequent_score": np.bincount(text, weights=logs[codes], minlength=n).astype(np.float64),
-                    "score": np.concatenate(bits) * -np.log10(2),
+                    "text": rows.column("text"),
+                    "block": np.full(n, block),
+                    "missing": pa.ListArray.from_arrays(np.array([0] + [len(missing)] * n, np.int32), pa.array(missing)),
                     "rare": pa.ListArray.from_arrays(bounds, pa.array(hashes[code])),
                     "times": pa.ListArray.from_arrays(bounds, pa.array(times)),
                 }
@@ -121,11 +130,13 @@ def likelihood_scores(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     least = max(1, n_counted / FREQUENT_SHARE)
     frequent = counts.where(F.col("count") >= least).toArrow().sort_by("word")
-    learned = Learned(fit_predictors(training), frequent["word"].to_numpy(), frequent["count"].to_numpy())
+    _, contexts, rare_contexts = count_contexts(training)
+    weights = np.repeat(np.array(START_WEIGHTS)[:, None], 8, axis=1)
+    learned = Learned(contexts, weights, frequent["word"].to_numpy(), frequent["count"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(learned)
     schema = (
-        "doc_id bigint, n_words bigint, frequent_words bigint, frequent_score double, score double, "
-        "rare array<bigint>, times array<bigint>"
+        "doc_id bigint, n_words bigint, frequent_words bigint, frequent_score double, text string, "
+        "block bigint, missing array<bigint>, rare array<bigint>, times array<bigint>"
     )
     scored = store_rows(texts.mapInArrow(scored_rows(shared), schema).withColumn("row", F.monotonically_increasing_id()))
 
@@ -139,7 +150,8 @@ def likelihood_scores(docs: DataFrame, id_column: str = "doc_id", text_column: s
     tokens = F.col("n_words") + 1
     scale = float(np.log10(total + SMOOTHING * (vocabulary + 1)))
     words_score = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) + float(np.log10(ends + SMOOTHING))
-    return scored.drop("rare", "times").join(sums, "row", "left").select(
+    mixed = add_scores(scored.drop("rare", "times"), rare_contexts, shared)
+    return mixed.join(sums, "row", "left").select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         tokens.alias("n_tokens"),

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+from linkrank.llm import context_mixing
 from linkrank.llm.decontamination import drop_contaminated, find_overlaps
 from linkrank.llm.elias_fano import EliasFano
 from linkrank.llm.likelihood import likelihood_scores
@@ -98,6 +99,22 @@ def test_likelihood_baseline(docs):
     assert likelihood_scores(docs.limit(0)).count() == 0
 
 
+def test_every_context_keeps_its_own_counts(spark, docs, monkeypatch):
+    random = np.random.default_rng(5)
+    texts = ["".join(map(chr, random.integers(33, 123, 5000))) for _ in range(40)]
+    expected = collections.Counter(text[i - 5 : i + 1] for text in texts for i in range(5, len(text)))
+    _, frequent, rare = context_mixing.count_contexts(spark.createDataFrame([(text,) for text in texts], "text string"))
+    assert rare.count() == 0 and len(expected) > 190_000
+    # Pairs of the longest context that do not reach back before the start of a text.
+    whole = (frequent.pairs >> 56 == 5) & (frequent.pairs >> 44 & 511 > 0)
+    assert sorted(frequent.n[whole]) == sorted(expected.values())
+
+    # Counts that are joined give the same scores as counts that are sent to all tasks.
+    scores = sorted(row.score for row in likelihood_scores(docs).collect())
+    monkeypatch.setattr(context_mixing, "FREQUENT_SHARE", 100)
+    assert sorted(row.score for row in likelihood_scores(docs).collect()) == pytest.approx(scores)
+
+
 def test_quality_learns_shouting(spark):
     texts = [(i, " ".join(f"{'AB!!' if i % 3 == 0 else 'ab'}{(i * k) % 50}" for k in range(1, 40))) for i in range(300)]
     docs = spark.createDataFrame([*texts, (1000, None)], "doc_id bigint, text string")
