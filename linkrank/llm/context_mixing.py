@@ -5,10 +5,11 @@ before and the bits of the current byte so far, how often the next bit was one i
 the training documents. Their predictions, as log-odds, are added with weights;
 the sum gives the probability of the bit, and so its cost in bits.
 
-The weights depend on a gate, the position of the bit in its byte, and every
-document refines its own set while it is read: after every few bytes they move
-along the gradient of the cost. A constant input corrects lasting bias. A score
-therefore depends only on the text and the counts, not on other rows.
+The weights depend on a gate, the position of the bit in its byte. Those at the
+start of a text are learned from all training documents, and every document
+refines its own set while it is read: after every few bytes they move along the
+gradient of the cost. A constant input corrects lasting bias. A score therefore
+depends only on the text and what was learned, not on the rows scored with it.
 
 Contexts are counted exactly, in a table that grows with the corpus: no two share
 their counts. Those that make up at least one in ``FREQUENT_SHARE`` of all bytes,
@@ -35,8 +36,11 @@ ORDERS = (2, 3, 5)
 FREQUENT_SHARE = 1 << 20
 #: Bytes of a document after which its weights are refined.
 STRETCH = 4
-#: Weights at the start of every document, by predictor and then for the constant input.
-START_WEIGHTS = (0.25, 0.45, 0.5, 0.0)
+#: Where learning the first weights begins, by predictor and then for the constant input.
+#: Without training documents they stay like this.
+UNTRAINED_WEIGHTS = (0.25, 0.45, 0.5, 0.0)
+#: The first weights are learned in at most so many steps, and in fewer when none moves by more than this.
+LEARNING_STEPS, SETTLED = 8, 1e-3
 RATE = 0.02
 #: Log-odds beyond which no prediction goes; the product over a byte's bits then stays in range.
 MOST_CERTAIN = np.float32(10)
@@ -173,6 +177,52 @@ def count_contexts(training: DataFrame) -> tuple[DataFrame, ContextCounts, DataF
     return pairs, ContextCounts.from_rows(frequent), contexts.where(F.col("n") < least).select("context", "followers")
 
 
+def weight_slopes(weights: np.ndarray):
+    """The Arrow function that sums the slope and curvature of the training documents' cost over the weights.
+
+    Each byte is predicted from the counts without itself, as in a text not learned
+    from. The pairs must be dealt out as for :func:`context_rows`.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, n = gathered_pairs(batches)
+        slope, curve = np.zeros((8, len(ORDERS) + 1)), np.zeros((8, len(ORDERS) + 1, len(ORDERS) + 1))
+        by_order = []
+        for order in ORDERS:
+            distinct, place = np.unique(shortened(pairs, order), return_inverse=True)
+            by_order.append((own_bit_counts(distinct, np.bincount(place, weights=n, minlength=len(distinct))), place))
+        for bit in range(8):
+            given = np.empty((len(ORDERS) + 1, len(pairs)))
+            for inputs, (counts, place) in zip(given, by_order, strict=False):
+                inputs[:] = np.log((counts[bit + 1] - 0.9) / (counts[bit] - counts[bit + 1] + 0.1))[place]
+            given[-1] = SIGNS[bit, pairs & 255]
+            missed = 1 / (1 + np.exp(np.clip(weights[:, bit] @ given, -MOST_CERTAIN, MOST_CERTAIN)))
+            slope[bit] = given @ (n * missed)
+            curve[bit] = given * (n * missed * (1 - missed)) @ given.T
+        yield pa.RecordBatch.from_pydict({"slopes": pa.array([np.concatenate([slope.ravel(), curve.ravel()])])})
+
+    return run
+
+
+def weight_step(weights: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    """The weights after one Newton step; few documents move them little from where they began."""
+    inputs = len(weights)
+    slope, curve = slopes[: 8 * inputs].reshape(8, inputs), slopes[8 * inputs :].reshape(8, inputs, inputs)
+    away = weights.T - UNTRAINED_WEIGHTS
+    return weights + np.linalg.solve(curve + np.eye(inputs), (slope - away)[:, :, None])[:, :, 0].T
+
+
+def learn_weights(pairs: DataFrame) -> np.ndarray:
+    """The first weights of every text, by predictor, the constant input last, and bit of the byte."""
+    weights = np.repeat(np.array(UNTRAINED_WEIGHTS)[:, None], 8, axis=1)
+    for _ in range(LEARNING_STEPS):
+        parts = pairs.mapInArrow(weight_slopes(weights), "slopes array<double>").toArrow()["slopes"].to_pylist()
+        before, weights = weights, weight_step(weights, np.sum(parts, axis=0)) if parts else weights
+        if np.abs(weights - before).max() < SETTLED:
+            break
+    return weights
+
+
 def missing_contexts(texts: Texts, frequent: ContextCounts) -> np.ndarray:
     """The contexts in these texts whose counts are still to be joined."""
     pairs = pa.array(with_contexts(texts)).unique().to_numpy()

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.context_mixing import BLOCK_BYTES, START_WEIGHTS, ContextCounts, add_scores, count_contexts, missing_contexts
+from linkrank.llm.context_mixing import BLOCK_BYTES, ContextCounts, add_scores, count_contexts, learn_weights, missing_contexts
 from linkrank.llm.words import Texts, slices, split_words
 from linkrank.session import store_rows
 
@@ -70,7 +70,7 @@ def scored_rows(shared):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned: Learned = shared.value
-        task, read = TaskContext.get().partitionId(), 0
+        task, read, last_block, asked = TaskContext.get().partitionId(), 0, None, np.zeros(0, np.int64)
         for rows, texts in slices(batches, "text"):
             n = rows.num_rows
             text, codes, hashes = hashed_words(texts)
@@ -84,8 +84,14 @@ def scored_rows(shared):
             pairs, times = np.unique(text[~known] * max(1, len(hashes)) + codes[~known], return_counts=True)
             of_text, code = np.divmod(pairs, max(1, len(hashes)))
             bounds = np.searchsorted(of_text, np.arange(n + 1)).astype(np.int32)
-            missing = missing_contexts(texts, learned.contexts)
             block = task << 32 | read // BLOCK_BYTES
+            missing = missing_contexts(texts, learned.contexts)
+            if block == last_block:
+                # A block asks for each context once.
+                missing = np.setdiff1d(missing, asked, assume_unique=True)
+                asked = np.concatenate([asked, missing])
+            else:
+                last_block, asked = block, missing
             read += len(texts.data)
             yield pa.RecordBatch.from_pydict(
                 {
@@ -130,15 +136,14 @@ def likelihood_scores(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     least = max(1, n_counted / FREQUENT_SHARE)
     frequent = counts.where(F.col("count") >= least).toArrow().sort_by("word")
-    _, contexts, rare_contexts = count_contexts(training)
-    weights = np.repeat(np.array(START_WEIGHTS)[:, None], 8, axis=1)
-    learned = Learned(contexts, weights, frequent["word"].to_numpy(), frequent["count"].to_numpy())
+    pairs, contexts, rare_contexts = count_contexts(training)
+    learned = Learned(contexts, learn_weights(pairs), frequent["word"].to_numpy(), frequent["count"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(learned)
     schema = (
         "doc_id bigint, n_words bigint, frequent_words bigint, frequent_score double, text string, "
         "block bigint, missing array<bigint>, rare array<bigint>, times array<bigint>"
     )
-    scored = store_rows(texts.mapInArrow(scored_rows(shared), schema).withColumn("row", F.monotonically_increasing_id()))
+    scored = store_rows(texts.mapInArrow(scored_rows(shared), schema).withColumn("row", F.monotonically_increasing_id()), "zstd")
 
     rare = scored.select("row", F.inline(F.arrays_zip("rare", "times")).alias("word", "times"))
     joined = rare.join(counts.where(F.col("count") < least), "word", "left")

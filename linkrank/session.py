@@ -94,13 +94,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def store_rows(df: DataFrame) -> DataFrame:
+def store_rows(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     Besides cutting lineage this tells Spark the true size of the rows, so a
     later join can choose a broadcast from the size of the files instead of an
-    estimate taken from the tables they came from.
+    estimate taken from the tables they came from. ``compression`` is a Parquet
+    codec, by default the session's own; "zstd" suits rows with long texts.
     """
     path = scratch_path(df.sparkSession, "rows")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkrank.llm import context_mixing
@@ -18,6 +19,7 @@ from linkrank.llm.likelihood import likelihood_scores
 from linkrank.llm.neighbours import drop_poor_quality, quality_scores
 from linkrank.llm.personal_data import find_personal_data
 from linkrank.llm.repetition import repetition_rules
+from linkrank.llm.words import text_bytes
 
 SCHEMA = "doc_id bigint, text string, n_words string, spans string"
 PASSAGE = " ".join(f"word{i}" for i in range(60))
@@ -115,6 +117,23 @@ def test_every_context_keeps_its_own_counts(spark, docs, monkeypatch):
     assert sorted(row.score for row in likelihood_scores(docs).collect()) == pytest.approx(scores)
 
 
+def test_short_texts_use_learned_and_refined_weights(spark, monkeypatch):
+    random = np.random.default_rng(7)
+    vocabulary = ["".join(map(chr, random.integers(97, 123, 6))) for _ in range(300)]
+    texts = [" ".join(random.choice(vocabulary, 40)) for _ in range(400)]
+    pairs, counts, _ = context_mixing.count_contexts(spark.createDataFrame([(text,) for text in texts[:300]], "text string"))
+    learned = context_mixing.learn_weights(pairs)
+    untrained = np.repeat(np.array(context_mixing.UNTRAINED_WEIGHTS)[:, None], 8, axis=1)
+    assert len(np.unique(learned.round(3), axis=1).T) == 8
+
+    unseen = text_bytes(pa.array(texts[300:]))
+    assert np.diff(unseen.offsets).max() < 512
+    refined = context_mixing.text_bits(unseen, [counts], untrained).sum()
+    monkeypatch.setattr(context_mixing, "RATE", 0)
+    fixed = context_mixing.text_bits(unseen, [counts], untrained).sum()
+    assert refined < fixed and context_mixing.text_bits(unseen, [counts], learned).sum() < fixed
+
+
 def test_quality_learns_shouting(spark):
     texts = [(i, " ".join(f"{'AB!!' if i % 3 == 0 else 'ab'}{(i * k) % 50}" for k in range(1, 40))) for i in range(300)]
     docs = spark.createDataFrame([*texts, (1000, None)], "doc_id bigint, text string")
