@@ -6,9 +6,10 @@ account or a secret. A small parser for each kind then grows the anchor to its
 exact boundaries and validates it. Text without anchors costs nothing more.
 
 The kinds ``email``, ``ip``, ``card`` and ``phone`` come first in results. The
-others are ``account`` (a bank account number after its cue, with valid check
-digits), ``secret`` (a long value assigned to a word such as "token") and
-``login`` (a web address that holds a user name).
+others are ``account`` (a bank account number after its cue, either an IBAN with
+valid check digits or a plain number), ``secret`` (a long value assigned to a word
+such as "token", or a shorter one assigned to "password") and ``login`` (a web
+address that holds a user name).
 """
 
 from __future__ import annotations
@@ -31,12 +32,18 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\W{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8})(?![A-Za-z0-9])")
+#: What may stand between an account cue and the number, as in "account no. is: ".
+LINKED = r"(?:[\W_]{0,3}(?i:numbers?|num|no|nr|is)(?![A-Za-z0-9]))*[\W_]{0,3}"
+IBAN = re.compile(LINKED + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8})(?![A-Za-z0-9])")
+#: Six to 17 digits that are not a date.
+PLAIN_ACCOUNT = re.compile(LINKED + r"(?![0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9]))([0-9](?:[ -]?[0-9]){5,16})(?![A-Za-z0-9])")
 ASSIGNED = re.compile(r"""\s{0,2}[:=]\s{0,2}["']?([A-Za-z0-9+/_-]{16,})""")
+PASSWORD = re.compile(r"""\s{0,2}[:=]\s{0,2}["']?([^\s"',;&<>]{5,}[^\s"',;&<>.:?)\]}])""")
 LOGIN = re.compile(r"[^\s/@:]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+")
 
 ACCOUNT_CUES = ("iban", "account", "acct")
-SECRET_CUES = ("token", "password", "passwd", "secret", "api_key", "apikey")
+SECRET_CUES = ("token", "secret", "api_key", "apikey")
+PASSWORD_CUES = ("password", "passwd")
 
 Span = tuple[int, int, int]
 
@@ -47,7 +54,7 @@ def anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for sign, group in (("@", "at"), ("+", "plus"), ("://", "scheme"), *((str(d), "digit") for d in range(10))):
         automaton.add_word(sign, (group, len(sign)))
-    for cues, group in ((ACCOUNT_CUES, "account"), (SECRET_CUES, "secret")):
+    for cues, group in ((ACCOUNT_CUES, "account"), (SECRET_CUES, "secret"), (PASSWORD_CUES, "password")):
         for cue in cues:
             for form in {cue, cue.upper(), cue.capitalize()}:
                 automaton.add_word(form, (group, len(form)))
@@ -104,8 +111,10 @@ def find_spans(text: str) -> list[Span]:
         elif group == "account":
             if last >= done[4] and (found := IBAN.match(text, last + 1)):
                 candidate("account", found.start(1), found.end(1), valid_iban(found[1]))
-        elif group == "secret":
-            if last >= done[5] and (found := ASSIGNED.match(text, last + 1)):
+            elif last >= done[4] and (found := PLAIN_ACCOUNT.match(text, last + 1)):
+                candidate("account", found.start(1), found.end(1), True)
+        elif group in ("secret", "password"):
+            if last >= done[5] and (found := (ASSIGNED if group == "secret" else PASSWORD).match(text, last + 1)):
                 candidate("secret", found.start(1), found.end(1), any(c.isdigit() for c in found[1]))
         elif at >= done[6] and (found := LOGIN.match(text, last + 1)):
             candidate("login", found.start(), found.end(), True)

@@ -17,7 +17,7 @@ from linkrank.llm.decontamination import drop_contaminated, find_overlaps
 from linkrank.llm.elias_fano import EliasFano
 from linkrank.llm.likelihood import likelihood_scores
 from linkrank.llm.neighbours import drop_poor_quality, quality_scores
-from linkrank.llm.personal_data import find_personal_data
+from linkrank.llm.personal_data import KINDS, find_personal_data, find_spans
 from linkrank.llm.repetition import repetition_rules
 from linkrank.llm.words import text_bytes
 
@@ -69,6 +69,21 @@ def test_personal_data_spans(spark):
     assert rows[1].spans == "" and rows[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+@pytest.mark.parametrize(("text", "value"), [
+    # Made-up accounts and passwords.
+    ("Account number: GB82 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698 7654 32"),
+    ("IBAN no. GB82 WEST 1234 5698 7654 32.", "GB82 WEST 1234 5698 7654 32"),
+    ("my account no. is 1234-5678, thanks", "1234-5678"),
+    ("account_number=0012345678", "0012345678"),
+    ("password: Summer2024.", "Summer2024"),
+    ("Password = 'w1nter!' and more", "w1nter!"),
+    ("account 2024-01-15 and account notes 12345678; password: required", None),
+])
+def test_accounts_and_passwords_after_their_cues(text, value):
+    found = [text[start:end] for start, kind, end in find_spans(text) if KINDS[kind] in ("account", "secret")]
+    assert found == ([value] if value else [])
+
+
 def test_overlaps_allow_two_replaced_words(spark):
     item = [f"item{i}" for i in range(13)]
     texts = {0: None, 1: "", 2: "short text", 3: "x y " + " ".join(item).upper() + ", z"}
