@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.llm.decontamination import find_overlaps
+from linkrank.llm.lexical_search import search_texts
 from linkrank.llm.likelihood import likelihood_scores
+from linkrank.llm.merkle import manifest_versions, record_digest
+from linkrank.llm.minhash import shingle_copies
 from linkrank.llm.mixing import mix_sources
 from linkrank.llm.neighbours import quality_scores
 from linkrank.llm.personal_data import find_personal_data
@@ -71,3 +75,28 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well language models learned from the corpus predict every document."""
     return likelihood_scores(read_table(spark, folder, "documents"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with nearly the same word shingles that every document belongs to."""
+    return shingle_copies(read_table(spark, folder, "documents"))
+
+
+def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the manifest of all documents and check it against a copy in which every fifth text lost its capitals."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    fields = [F.col(name) for name in docs.columns[:-1]]
+    changed = record_digest([*fields, F.translate("text", capitals, capitals.lower())])
+    leaves = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"),
+        "source",
+        record_digest([*fields, F.col("text")]).alias("leaf"),
+        F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, changed).alias("changed"),
+    )
+    return manifest_versions(leaves)
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, by the weight of their common words."""
+    return search_texts(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Byte values with the ASCII capitals folded to small letters.
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 
+#: Word hashes read bytes as numbers to this base: a capital counts like its small letter, and none as zero.
+HASH_BASE = 0x9E3779B97F4A7C15
+HASH_DIGITS = (LOWER + 1).astype(np.uint8).tobytes()
+
 
 @dataclass
 class Texts:
@@ -70,10 +75,12 @@ def row_runs(
         row = last
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def slices(
+    batches: Iterator[pa.RecordBatch], text_column: str, max_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Record batches cut into such runs, each with the bytes of its texts."""
     for batch in batches:
-        for row, last in row_runs(batch.column(text_column)):
+        for row, last in row_runs(batch.column(text_column), max_bytes=max_bytes):
             part = batch.slice(row, last - row)
             yield part, text_bytes(part.column(text_column))
 
@@ -87,10 +94,9 @@ def binary_runs(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     )
 
 
-def split_words(texts: Texts, lower: bool = False) -> Words:
-    """The words of every text, with ASCII capitals folded when ``lower``."""
+def word_bounds(texts: Texts, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of every run of bytes that are ``inside`` a word; no word goes on into the next text."""
     data, offsets = texts.data, texts.offsets
-    inside = ~IS_SPACE[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -100,6 +106,41 @@ def split_words(texts: Texts, lower: bool = False) -> Words:
     ends = begins[begins > 0] - 1
     closes[ends] = inside[ends]
     starts = np.flatnonzero(opens)
-    lengths = np.flatnonzero(closes) + 1 - starts
-    kept = data[inside]
-    return Words(starts, lengths, np.searchsorted(starts, offsets), binary_runs(LOWER[kept] if lower else kept, lengths))
+    return starts, np.flatnonzero(closes) + 1 - starts
+
+
+def split_words(texts: Texts, lower: bool = False) -> Words:
+    """The words of every text, with ASCII capitals folded when ``lower``."""
+    inside = ~IS_SPACE[texts.data]
+    starts, lengths = word_bounds(texts, inside)
+    kept = texts.data[inside]
+    values = binary_runs(LOWER[kept] if lower else kept, lengths)
+    return Words(starts, lengths, np.searchsorted(starts, texts.offsets), values)
+
+
+@lru_cache(maxsize=4)
+def powers(base: int, bits: int) -> np.ndarray:
+    """The first ``2 ** bits`` powers of ``base`` in 64 bits, kept for the next texts."""
+    steps = np.full(1 << bits, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+def hash_words(texts: Texts, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, ASCII capitals folded, and where each text's words begin.
+
+    The words of text ``i`` are ``first[i]`` to ``first[i + 1]``. ``separators`` tells
+    for each byte value whether it ends a word. A word's hash is its bytes read as the
+    digits of a number, so running sums over all bytes give every word at once.
+    """
+    data = texts.data.tobytes()
+    inside = np.frombuffer(data.translate((~separators).tobytes()), bool)
+    starts, lengths = word_bounds(texts, inside)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    digits = np.frombuffer(data.translate(HASH_DIGITS), np.uint8)
+    bits = max(20, len(data).bit_length())
+    np.cumsum(digits * powers(HASH_BASE, bits)[: len(data)], out=sums[1:])
+    hashes = (sums[starts + lengths] - sums[starts]) * powers(pow(HASH_BASE, -1, 1 << 64), bits)[starts]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(HASH_BASE)
+    return hashes ^ (hashes >> np.uint64(29)), np.searchsorted(starts, texts.offsets)
