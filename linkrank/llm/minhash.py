@@ -15,13 +15,15 @@ more alike pairs more rarely.
 
 **Comparison.** Equal sets are one node from the start. Around a much copied text
 lie many variants, most of them too far from each other for a link, so a bucket's
-pairs are never listed blindly:
+pairs are never listed:
 
-* Shingles that no other candidate holds can't be shared. What is left of two sets
-  bounds their likeness, which rules out most pairs without looking at the sets.
-* Each bucket first compares its members with the one that shares most. Whoever is
-  linked by that needs no second proof, so only pairs between different components
-  are left. Large buckets are compared in slices that several tasks share.
+* Shingles that no other candidate holds can't be shared. A set with too many of them
+  is linked to nobody.
+* Each bucket compares its members with a centre, the one that shares most. Members
+  linked to the centre need no second proof that they belong together.
+* A member that is not linked to the centre differs from it in many shingles, and any
+  partner must differ from it in much the same ones. So only members meet that have
+  one of their rarest differences in common.
 
 Every link is confirmed on the full sets.
 """
@@ -51,7 +53,7 @@ SHIFT = (1 << 32) // COORDINATES
 CHUNK = 1 << 14
 #: Bytes of text handled at once.
 SLICE_BYTES = 1 << 20
-#: Partners that one task compares a row with, before a crowded bucket or text is shared among tasks.
+#: Partners that one task compares a text with, before they are shared among tasks.
 SLICE_ROWS = 1000
 
 
@@ -156,25 +158,22 @@ def full_sets(slim: DataFrame, nodes: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(set_rows(length), "node bigint, shingles array<bigint>")
 
 
-def may_reach(percent: int, size: Column, other_size: Column, common: Column) -> Column:
+def alike(percent: int, size: Column, other_size: Column, common: Column) -> Column:
     """Whether two sets of these sizes with ``common`` shingles in common are alike enough."""
     return (100 + percent) * common >= percent * (size + other_size)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(node, other)`` whose full sets are alike enough.
+def side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(node, other)`` with the full sets of both, ``shingles`` and ``theirs``.
 
     A text that is ``other`` in very many pairs is copied, so that several tasks compare it.
     """
     shares = pairs.groupBy("other").agg(F.ceil(F.count("*") / SLICE_ROWS).cast("int").alias("shares"))
     dealt = sets.withColumnRenamed("node", "other").join(shares, "other")
-    others = dealt.select(
-        "other", "shares", F.col("shingles").alias("theirs"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
-    )
+    each = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    others = dealt.select("other", F.col("shingles").alias("theirs"), each)
     keyed = pairs.join(shares, "other").withColumn("share", F.pmod(F.hash("node"), "shares")).drop("shares")
-    both = keyed.join(sets, "node").join(others, ["other", "share"])
-    common = F.size(F.array_intersect("shingles", "theirs"))
-    return both.where(may_reach(percent, F.size("shingles"), F.size("theirs"), common)).select("node", "other")
+    return keyed.join(sets, "node").join(others, ["other", "share"]).drop("share")
 
 
 def reachable_members(sets: DataFrame, members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -190,37 +189,68 @@ def reachable_members(sets: DataFrame, members: DataFrame, nodes: DataFrame, per
     return members.join(shared.where(100 * F.col("shared") >= percent * F.col("size")), "node")
 
 
-def star_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Each bucket's members paired with the one that has the largest part of its set in common with others."""
-    best = F.max_by(F.struct("node", "size", "shared"), F.struct(F.col("shared") / F.col("size"), "size", "node"))
-    centres = members.groupBy("bucket").agg(best.alias("centre"))
-    near = may_reach(percent, F.col("size"), F.col("centre.size"), F.least("shared", "centre.shared"))
-    met = members.join(centres, "bucket").where((F.col("node") != F.col("centre.node")) & near)
-    return met.select("node", F.col("centre.node").alias("other")).distinct()
-
+def compare_with_centres(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each member beside its buckets' centres: ``(other, node, size, other_size, linked, differences)``.
 
-def other_pairs(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket's members that no link connects yet, but for those that can't be linked."""
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    whole = placed.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("main")
+    ``other`` is the centre, the member with the largest part of its set in common with
+    others, and ``differences`` are the shingles that only one of the two holds.
+    """
+    best = F.max_by("node", F.struct(F.col("shared") / F.col("size"), "size", "node"))
+    centres = members.groupBy("bucket").agg(best.alias("other"))
+    pairs = store_rows(members.join(centres, "bucket").where("node != other").select("node", "other").distinct())
+    size, other_size = F.size("shingles"), F.size("theirs")
+    return side_by_side(pairs, sets).select(
+        "other",
+        "node",
+        size.alias("size"),
+        other_size.alias("other_size"),
+        alike(percent, size, other_size, F.size(F.array_intersect("shingles", "theirs"))).alias("linked"),
+        F.concat(F.array_except("shingles", "theirs"), F.array_except("theirs", "shingles")).alias("differences"),
     )
-    split = store_rows(placed.join(whole.where("low < high and n > 2").drop("low", "high"), "bucket"))
-    shares = F.ceil(F.col("n") / SLICE_ROWS).cast("int")
-    left = split.where("root != main").withColumn("share", F.pmod(F.hash("node"), shares))
-    right = split.select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"),
-        F.col("node").alias("other"),
-        F.col("root").alias("other_root"),
-        F.col("size").alias("other_size"),
-        F.col("shared").alias("other_shared"),
+
+
+def pairs_around_centres(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members that may be linked though no link connects them yet.
+
+    Let ``d`` be a member's number of differences from a centre. If it is linked to a
+    member that the centre isn't linked to, they have more than half of
+    ``d + (centre's size - own size) * (100 - percent) / (100 + percent)`` differences in
+    common. However the differences are ordered, one of these then lies among the first
+    ``d`` less that half. With the rarest first, hardly anyone else has it.
+    """
+    crowded = compared.groupBy("other").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked"))
+    crowded = crowded.where("n > 1 and not all_linked").select("other")
+    rows = compared.join(crowded, "other").select("*", F.explode("differences").alias("difference")).drop("differences")
+    rarity = rows.groupBy("other", "difference").agg(F.count("*").alias("holders"))
+    rare = rows.join(rarity, ["other", "difference"])
+    ordered = rare.groupBy("other", "node").agg(
+        F.first("size").alias("size"),
+        F.first("other_size").alias("other_size"),
+        F.first("linked").alias("linked"),
+        F.sort_array(F.collect_list(F.struct("holders", "difference"))).alias("differences"),
     )
-    near = may_reach(percent, F.col("size"), F.col("other_size"), F.least("shared", "other_shared"))
-    # Pairs of two members outside the main component would come up twice.
-    once = (F.col("other_root") == F.col("main")) | (F.col("node") < F.col("other"))
-    met = left.join(right, ["bucket", "share"]).where((F.col("root") != F.col("other_root")) & near & once)
-    return met.select("node", "other").distinct()
+    placed = store_rows(ordered.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    half = F.expr(f"floor((size(differences) * {100 + percent} + (other_size - size) * {100 - percent}) / {2 * (100 + percent)})")
+    first = F.slice("differences", F.lit(1), F.greatest(F.lit(0), F.size("differences") - half.cast("int")))
+
+    def shared(differences: str | Column) -> Column:
+        return F.filter(differences, lambda difference: difference["holders"] > 1)
+
+    def keyed(members: DataFrame, differences: str | Column, name: str) -> DataFrame:
+        named = members.select(
+            F.col("other").alias("centre"),
+            F.struct("node", "root", "size", F.size("differences").alias("d"), F.size(shared("differences")).alias("common")).alias(name),
+            F.explode(shared(differences)).alias("difference"),
+        )
+        return named.withColumn("difference", F.col("difference.difference"))
+
+    left = keyed(placed.where("not linked"), "differences", "a")
+    right = keyed(placed, first, "b")
+    # What two members have in common of their differences must make up for all but the difference allowed between them.
+    near = F.expr(f"(a.d + b.d - 2 * least(a.common, b.common)) * {100 + percent} <= {100 - percent} * (a.size + b.size)")
+    met = left.join(right, ["centre", "difference"]).where((F.col("a.root") != F.col("b.root")) & near)
+    met = met.select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
+    return met.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
 
 
 def shingle_links(slim: DataFrame, nodes: DataFrame, length: int, percent: int) -> DataFrame:
@@ -231,9 +261,13 @@ def shingle_links(slim: DataFrame, nodes: DataFrame, length: int, percent: int)
     candidates = nodes.join(members.select("node").distinct(), "node", "left_semi")
     sets = store_rows(full_sets(slim, candidates, length))
     reachable = store_rows(reachable_members(sets, members, nodes, percent))
-    links = store_rows(confirmed(store_rows(star_pairs(reachable, percent)), sets, percent))
-    roots = component_roots(links.select("node", "other"))
-    more = store_rows(confirmed(store_rows(other_pairs(reachable, roots, percent)), sets, percent))
+    compared = store_rows(compare_with_centres(reachable, sets, percent), "zstd")
+    links = compared.where("linked").select("node", "other")
+    roots = component_roots(links)
+    pairs = store_rows(pairs_around_centres(compared, roots, percent))
+    common = F.size(F.array_intersect("shingles", "theirs"))
+    more = side_by_side(pairs, sets).where(alike(percent, F.size("shingles"), F.size("theirs"), common))
+    more = store_rows(more.select("node", "other"))
     return roots if more.isEmpty() else component_roots(links.unionAll(more))
 
 
