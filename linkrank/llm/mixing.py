@@ -20,6 +20,10 @@ from linkrank.session import store_rows
 BROADCAST_SOURCES = 10_000
 
 
+#: A larger mean is split into several draws, so that no table of chances gets long.
+MAX_MEAN = 64
+
+
 def poisson_cdf(mean: Column) -> Column:
     """P(X <= 0), P(X <= 1), ... of a Poisson variable, on to where the rest is below rounding.
 
@@ -85,15 +89,30 @@ def mix_sources(
     """
     keys = docs.select(F.col(source_column).cast("string").alias("source"), F.col(text_column).alias("text"))
     rates = source_rates(keys, weights, exponent, epochs).where("mean_copies > 0")
-    table = store_rows(rates.select(F.col("source").alias("_mix_source"), poisson_cdf(F.col("mean_copies")).alias("_mix_cdf")))
+    # Poisson numbers add up to one whose mean is the sum of theirs.
+    draws = F.greatest(F.lit(1), F.ceil(F.col("mean_copies") / MAX_MEAN)).cast("int")
+    table = store_rows(
+        rates.select(
+            F.col("source").alias("_mix_source"), draws.alias("_mix_draws"), poisson_cdf(F.col("mean_copies") / draws).alias("_mix_cdf")
+        )
+    )
     if table.count() <= BROADCAST_SOURCES:
         table = F.broadcast(table)
     identity = [F.lit(seed), F.col(id_column), F.col(text_column)]
     drawn = docs.withColumn("_mix_draw", hashed_uniform(*identity)).join(
         table, F.col(source_column).cast("string").eqNullSafe(F.col("_mix_source"))
     )
-    copies = F.size(F.filter("_mix_cdf", lambda p: p <= F.col("_mix_draw")))
-    counted = drawn.withColumn("_mix_copies", copies).where("_mix_copies > 0").drop("_mix_cdf", "_mix_source")
+
+    def below(uniform: Column) -> Column:
+        return F.size(F.filter("_mix_cdf", lambda p: p <= uniform))
+
+    further = F.aggregate(
+        F.sequence(F.lit(2), F.col("_mix_draws")),
+        below(F.col("_mix_draw")),
+        lambda total, draw: total + below(hashed_uniform(*identity, draw)),
+    )
+    copies = F.when(F.col("_mix_draws") == 1, below(F.col("_mix_draw"))).otherwise(further)
+    counted = drawn.withColumn("_mix_copies", copies).where("_mix_copies > 0").drop("_mix_cdf", "_mix_source", "_mix_draws")
     copied = counted.withColumn("replica", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
     # Hashing every copy anew and sorting by the hash inside hashed partitions is a global shuffle.
     order = F.xxhash64(F.lit(seed + 1), F.col("_mix_draw"), F.col(id_column), F.col("replica"))

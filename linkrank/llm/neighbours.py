@@ -156,7 +156,8 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         for label in (0, 1)
     ]
     sample = chosen[0].unionAll(chosen[1]).select(F.col("r.doc_id").alias("_labelled"), F.col("quality").cast("bigint").alias("label"))
-    texts = docs.join(F.broadcast(sample), F.col(id_column) == F.col("_labelled")).select("label", F.col(text_column).alias("text"))
+    slim = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text"))
+    texts = slim.join(F.broadcast(sample), F.col("_id") == F.col("_labelled")).select("label", "text")
     rows = texts.mapInArrow(labelled_terms, "label bigint, terms binary").collect()
     rows.sort()
     terms = np.frombuffer(b"".join(row.terms for row in rows), np.float16).reshape(len(rows), N_TERMS).astype(np.float32)

@@ -30,11 +30,21 @@ KINDS = (*BASE_KINDS, "account", "secret", "login")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+DIGITS = re.compile(r"[0-9]+")
 DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What may stand between an account cue and the number, as in "account no. is: ".
 LINKED = r"(?:[\W_]{0,3}(?i:numbers?|num|no|nr|is)(?![A-Za-z0-9]))*[\W_]{0,3}"
 IBAN = re.compile(LINKED + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8})(?![A-Za-z0-9])")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "ES": 24, "FI": 18, "FO": 18, "FR": 27, "GB": 22,
+    "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27,
+    "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MD": 24, "ME": 22, "MK": 19,
+    "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22,
+    "SA": 24, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
 #: Six to 17 digits that are not a date.
 PLAIN_ACCOUNT = re.compile(LINKED + r"(?![0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9]))([0-9](?:[ -]?[0-9]){5,16})(?![A-Za-z0-9])")
 ASSIGNED = re.compile(r"""\s{0,2}[:=]\s{0,2}["']?([A-Za-z0-9+/_-]{16,})""")
@@ -76,6 +86,16 @@ def valid_iban(number: str) -> bool:
     return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def iban_part(found: str) -> str:
+    """The start of ``found`` that is as long as the country's account numbers, without a word that follows."""
+    wanted, seen = IBAN_LENGTHS.get(found[:2], len(found)), 0
+    for i, character in enumerate(found):
+        seen += character != " "
+        if seen == wanted:
+            return found[: i + 1] if found[i + 1 : i + 2] in ("", " ") else found
+    return found
+
+
 def find_spans(text: str) -> list[Span]:
     """All spans as ``(start, kind number, end)`` in order; positions count characters.
 
@@ -94,8 +114,12 @@ def find_spans(text: str) -> list[Span]:
     for last, (group, length) in anchors().iter(text):
         at = last + 1 - length
         if group == "digit":
-            if at >= done[1] and (found := DOTTED.match(text, at)):
-                candidate("ip", at, found.end(), all(int(part) <= 255 for part in found[0].split(".")))
+            if at >= done[1]:
+                if found := DOTTED.match(text, at):
+                    candidate("ip", at, found.end(), all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found[0].split(".")))
+                else:
+                    # No address begins at the other digits of this run either.
+                    done[1] = DIGITS.match(text, at).end()
             if at >= done[2] and (found := DIGIT_GROUPS.match(text, at)):
                 numbers = digits(found[0])
                 candidate("card", at, found.end(), 12 <= len(numbers) <= 19 and passes_luhn(numbers))
@@ -110,7 +134,8 @@ def find_spans(text: str) -> list[Span]:
                 candidate("phone", at, found.end(), 9 <= len(digits(found[0])) <= 15)
         elif group == "account":
             if last >= done[4] and (found := IBAN.match(text, last + 1)):
-                candidate("account", found.start(1), found.end(1), valid_iban(found[1]))
+                number = iban_part(found[1])
+                candidate("account", found.start(1), found.start(1) + len(number), valid_iban(number))
             elif last >= done[4] and (found := PLAIN_ACCOUNT.match(text, last + 1)):
                 candidate("account", found.start(1), found.end(1), True)
         elif group in ("secret", "password"):

@@ -54,7 +54,7 @@ def split_prefixes(sizes: DataFrame, top: int, depth: int, max_bytes: int) -> Da
         .agg(F.sum("bytes").alias("bytes"), F.sum("n_rows").alias("n_rows"))
         .withColumn("fits", (F.col("bytes") <= max_bytes) | (F.col("n_rows") <= 1))
     )
-    crowded = nodes.where("not fits").select(
+    crowded = nodes.where(f"not fits and depth < {depth}").select(
         (F.col("depth") + 1).alias("depth"), F.explode(F.array(F.col("prefix") * 2, F.col("prefix") * 2 + 1)).alias("prefix")
     )
     below = nodes.join(crowded, ["depth", "prefix"], "left_semi").where(f"fits or depth = {depth}")

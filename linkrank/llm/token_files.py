@@ -21,6 +21,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ MAGIC = b"IDSEFv01"
 TRAILER = struct.Struct("<8s4Qq6Q")
 #: A task starts a new file once the current one holds this many ids or documents.
 FILE_IDS, FILE_DOCS = 1 << 27, 1 << 18
-#: Words whose ids a worker remembers.
+#: Words whose ids a worker remembers: those seen lately, and as many from before.
 REMEMBERED = 400_000
 #: ASCII signs that form tokens of their own after a letter.
 SIGNS = b".,;:!?|$%&*#"
@@ -60,25 +61,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
     @staticmethod
     def pieces(word: bytes) -> tuple[bytes, bytes]:
         """A word's stem and the signs after it, or all of it if it cannot be cut."""
         stem = word.rstrip(SIGNS)
-        if not stem or not stem.decode()[-1].isalpha():
+        if len(stem) == len(word):
+            return (word if b"<|" in word else word.lower()), b""
+        # Folding can add a combining mark to the last letter, which would take the sign to itself.
+        if not stem or not stem.decode()[-1].lower()[-1].isalpha():
             return word, b""
         return (stem if b"<|" in stem else stem.lower()), word[len(stem) :]
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """The ids of every word as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        cut = [self.pieces(word) for word in words]
-        new = list({piece for pair in cut for piece in pair if piece and piece not in self.known})
+            self.known, self.before = {}, self.known
+        known, before = self.known, self.before
+        missing = [word for word in words if word not in known]
+        known.update((word, before[word]) for word in missing if word in before)
+        cut = {word: self.pieces(word) for word in missing if word not in known}
+        new = list({piece for pair in cut.values() for piece in pair if piece and piece not in known})
         coded = self.tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(c.ids, "<u4").tobytes() for c in coded), strict=True))
-        self.known[b""] = b""
-        return [self.known[stem] + self.known[signs] for stem, signs in cut]
+        known.update(zip(new, (pack(f"<{len(c.ids)}I", *c.ids) for c in coded), strict=True))
+        known[b""] = b""
+        known.update((word, known[stem] + known[signs]) for word, (stem, signs) in cut.items())
+        return [known[word] for word in words]
 
 
 #: One encoder per vocabulary and worker process, kept from task to task.
