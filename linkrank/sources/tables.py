@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -44,16 +44,24 @@ def text_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_text_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Raw text files as lines ``(file, line_no, line)``; several paths are read as one bag.
 
-    ``line_no`` is null: a distributed text scan splits files across tasks and
-    has no line counter. Lines are still identified by file and text.
+    Large files are read in splits by several tasks, which know where their split
+    begins but not how many lines precede it. So the lines of every split are counted
+    first, one small row each, and their sums along a file give each line its number,
+    however the file was divided. The same files and settings give the same splits in
+    both passes; the text itself is neither copied nor shuffled.
     """
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.text(list(paths)).select(
-        F.input_file_name().alias("file"),
-        F.lit(None).cast("bigint").alias("line_no"),
+    placed = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("begin"),
+        F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
     )
+    splits = placed.groupBy("file", "begin").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
+    earlier = Window.partitionBy("file").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = splits.select("file", "begin", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.join(shifts, ["file", "begin"]).select("file", (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
