@@ -21,7 +21,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +43,8 @@ FILE_IDS, FILE_DOCS = 1 << 27, 1 << 18
 REMEMBERED = 400_000
 #: ASCII signs that form tokens of their own after a letter.
 SIGNS = b".,;:!?|$%&*#"
+#: New words are encoded in one text each so many, with this word after each of them to tell their ids apart.
+TOGETHER, MARK = 256, b"0"
 
 
 class WordEncoder:
@@ -60,6 +61,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        (self.mark,) = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
 
@@ -70,10 +72,28 @@ class WordEncoder:
         if len(stem) == len(word):
             return (word if b"<|" in word else word.lower()), b""
         # Folding can add a combining mark to the last letter, which would take the sign to itself.
-        if not stem or not stem.decode()[-1].lower()[-1].isalpha():
+        if not stem or not (stem[-1:].isalpha() or stem.decode()[-1].lower()[-1].isalpha()):
             return word, b""
         return (stem if b"<|" in stem else stem.lower()), word[len(stem) :]
 
+    def token_ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        coded = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [np.array(c.ids, "<u4") for c in coded]
+
+    def learn(self, pieces: list[bytes]) -> None:
+        """Remember the ids of new pieces. Those that hold the mark themselves are encoded one by one."""
+        alone = [piece for piece in pieces if MARK in piece]
+        self.known.update(zip(alone, (ids.tobytes() for ids in self.token_ids(alone)), strict=True))
+        others = [piece for piece in pieces if MARK not in piece]
+        gap = b" " + MARK + b" "
+        joined = [gap.join(others[i : i + TOGETHER]) + gap for i in range(0, len(others), TOGETHER)]
+        if joined:
+            ids = np.concatenate(self.token_ids(joined))
+            ends = (np.flatnonzero(ids == self.mark) * 4).tolist()
+            starts = [0, *(end + 4 for end in ends[:-1])]
+            flat = ids.tobytes()
+            self.known.update((piece, flat[a:b]) for piece, a, b in zip(others, starts, ends, strict=True))
+
     def encode(self, words: list[bytes]) -> list[bytes]:
         """The ids of every word as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
@@ -82,9 +102,7 @@ class WordEncoder:
         missing = [word for word in words if word not in known]
         known.update((word, before[word]) for word in missing if word in before)
         cut = {word: self.pieces(word) for word in missing if word not in known}
-        new = list({piece for pair in cut.values() for piece in pair if piece and piece not in known})
-        coded = self.tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
-        known.update(zip(new, (pack(f"<{len(c.ids)}I", *c.ids) for c in coded), strict=True))
+        self.learn(list({piece for pair in cut.values() for piece in pair if piece and piece not in known}))
         known[b""] = b""
         known.update((word, known[stem] + known[signs]) for word, (stem, signs) in cut.items())
         return [known[word] for word in words]
