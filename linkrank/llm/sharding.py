@@ -90,7 +90,9 @@ def assign_shards(docs: DataFrame, max_bytes: int, id_column: str = "doc_id", te
     empty table stays empty.
     """
     size = F.coalesce(F.octet_length(F.col(text_column).cast("string")), F.lit(0)).cast("bigint")
-    keyed = docs.select(hash_key(id_column).alias("key"), size.alias("bytes"))
+    # Keys depend on where a row lies, so they are drawn once and stored: sizes and shards see the same ones.
+    rows = store_rows(docs.drop("shard", "shard_bytes").withColumn("_key", hash_key(id_column)), "zstd")
+    keyed = rows.select(F.col("_key").alias("key"), size.alias("bytes"))
     directory = store_rows(
         shard_directory(keyed, max_bytes).select(
             F.col("depth").alias("_depth"),
@@ -104,7 +106,6 @@ def assign_shards(docs: DataFrame, max_bytes: int, id_column: str = "doc_id", te
         directory = F.broadcast(directory)
     # Exactly one prefix of a key, over the depths in use, is in the directory.
     probes = F.array(*(F.struct(F.lit(d).alias("_depth"), prefix(F.col("_key"), d).alias("_prefix")) for d in depths or [0]))
-    rows = docs.drop("shard", "shard_bytes").withColumn("_key", hash_key(id_column))
     probed = rows.select("*", F.inline(probes))
     return probed.join(directory, ["_depth", "_prefix"]).drop("_depth", "_prefix", "_key")
 
