@@ -11,7 +11,9 @@ The mask is chosen so that no such window escapes: wherever two of 13 words are
 replaced, it still fits somewhere on words that were not.
 
 The hashed benchmark is broadcast, so documents are read once, never shuffled,
-and only hits leave the scan.
+and only hits leave the scan, with the few words around them. Hits of a text with
+equal surroundings count once, on both sides, so a text that repeats a word or a
+phrase many times meets an item that does the same in a few places only.
 """
 
 from __future__ import annotations
@@ -46,6 +48,12 @@ def seed_hashes(texts: DataFrame, words: str, at: str) -> DataFrame:
     return whole.withColumn("seed_hash", F.xxhash64(*(F.col(f"seed.w{offset}") for offset in SEED))).drop("seed")
 
 
+def surroundings(words: str, at: str) -> Column:
+    """The words of all windows of ``MIN_OVERLAP`` words that hold this place."""
+    back = F.least(at, F.lit(MIN_OVERLAP - 1))
+    return F.slice(words, F.col(at) - back + 1, back + MIN_OVERLAP)
+
+
 def most_equal_words(hits: DataFrame) -> DataFrame:
     """Add ``equal_words``: the most equal words in a window of ``MIN_OVERLAP`` aligned words around a hit.
 
@@ -101,8 +109,14 @@ def find_overlaps(
 
     def search(block: int) -> DataFrame:
         part = items.where(F.col("block") == block).withColumn("item", F.xxhash64("item_id", "item_words"))
-        seeds = seed_hashes(part.select("item", "item_words"), "item_words", "item_at").drop("item_words")
-        hits = seeded.join(F.broadcast(seeds), "seed_hash").join(F.broadcast(part), "item")
+        around = F.xxhash64(F.least("item_at", F.lit(MIN_OVERLAP - 1)), surroundings("item_words", "item_at"))
+        places = seed_hashes(part.select("item", "item_words"), "item_words", "item_at").withColumn("around", around)
+        seeds = store_rows(places.groupBy("item", "seed_hash", "around").agg(F.min("item_at").alias("item_at")).drop("around"))
+        place = F.least("at", F.lit(MIN_OVERLAP - 1)).alias("at")
+        met = seeded.join(F.broadcast(seeds.select("seed_hash").distinct()), "seed_hash", "left_semi").select(
+            "doc_id", "text_hash", "seed_hash", place, surroundings("words", "at").alias("words")
+        )
+        hits = met.distinct().join(F.broadcast(seeds), "seed_hash").join(F.broadcast(part), "item")
         found = most_equal_words(hits).where(F.col("equal_words") >= MIN_OVERLAP - MAX_CHANGED)
         return found.groupBy("doc_id", "text_hash", "item_id").agg(F.max("equal_words").alias("equal_words"))
 

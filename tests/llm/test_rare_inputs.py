@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from linkrank.llm.decontamination import find_overlaps
 from linkrank.llm.mixing import mix_sources
 from linkrank.llm.neighbours import quality_scores
 from linkrank.llm.personal_data import KINDS, find_spans
@@ -74,3 +75,32 @@ def test_high_rates_draw_poisson_numbers_of_copies(spark):
     assert len(counts) == 60
     assert abs(np.mean(counts) - 1000) < 5 * (1000 / 60) ** 0.5
     assert 600 < np.var(counts) < 1700
+
+
+def most_equal(doc: list[str], item: list[str]) -> int:
+    """The most equal words that any 13 words of one text and 13 of the other have place by place."""
+    windows = ((a, b) for a in range(len(doc) - 12) for b in range(len(item) - 12))
+    return max((sum(x == y for x, y in zip(doc[a : a + 13], item[b : b + 13])) for a, b in windows), default=0)
+
+
+def test_overlaps_equal_a_direct_comparison_of_all_windows(spark):
+    choice = random.Random(3)
+    items = [[choice.choice("abcdefgh") for _ in range(choice.randrange(10, 30))] for _ in range(6)] + [["a"] * 30, ["a", "b"] * 12]
+    docs = [["a"] * 40, ["b", "a"] * 20, ["a"] * 12, []]
+    for number in range(40):
+        copied = [word if choice.random() > 0.15 else "x" for word in items[number % len(items)]]
+        docs.append([choice.choice("abcd") for _ in range(choice.randrange(20))] + copied + ["y"] * choice.randrange(3))
+    found = find_overlaps(
+        spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, ", ".join(words)) for i, words in enumerate(items)], "item_id long, text string"),
+    )
+    direct = {(d, i): most_equal(doc, item) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    assert {(row.doc_id, row.item_id): row.equal_words for row in found.collect()} == {k: n for k, n in direct.items() if n >= 11}
+
+
+def test_a_hundred_thousand_equal_words_meet_a_repetitive_item(spark):
+    docs = spark.createDataFrame([(1, "ha " * 100_000), (2, "well " + "ha " * 11 + "then")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "ha " * 100)], "item_id long, text string")
+    started = perf_counter()
+    assert sorted((row.doc_id, row.equal_words) for row in find_overlaps(docs, benchmark).collect()) == [(1, 13), (2, 11)]
+    assert perf_counter() - started < 60
