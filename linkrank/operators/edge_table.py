@@ -1,125 +1,48 @@
-"""A compacted edge table: one row per distinct follow edge, merged batch by batch.
+"""A table of distinct follow edges, merged one crawl day at a time.
 
-Crawls see the same edge again and again. The table keeps one row per
-``(src, dst)`` with the number of sightings, the earliest reported follow time
-and the latest crawl time. Batches of crawl days are merged in any order and
-grouping; a crawl day that was already merged is skipped, so re-running a
-batch changes nothing.
+Crawls see the same edge again and again. Each crawl day is folded to one row per
+``(src, dst)`` with the number of sightings, the earliest reported follow time and
+the latest crawl time, and forms one partition of a Parquet table. Merging a day
+costs the size of the day, not of the table. Reading folds the days: sums, minima
+and maxima, partially aggregated.
 
-The table is log-structured. A merge writes only its own batch, already
-folded to one row per edge, into a fresh folder and then records it, with its
-crawl days, in a commit log. A read folds the latest base and the batches
-after it (sums, minima and maxima, partially aggregated); a compaction writes
-that fold as a new base. So merging a day costs the size of the day, not of
-the table, and a merge that dies half way is never seen.
+Days may be merged in any order and grouping. A day that the table holds already is
+skipped, so running a batch again changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.sources.manifest import append_log, empty_frame, literal_rows, read_log
-
-EDGE_TABLE_SCHEMA = "src bigint, dst bigint, sightings bigint, first_followed_at timestamp, last_crawled_at timestamp"
-_LOG_SCHEMA = "seq int, folder string, crawl_day int, base boolean"
-
-
-def summarize_sightings(rows: DataFrame) -> DataFrame:
-    """Sighting rows ``(src, dst, followed_at, crawled_at)`` folded to one row per edge."""
-    return rows.groupBy("src", "dst").agg(
-        F.count(F.lit(1)).alias("sightings"),
-        F.min("followed_at").alias("first_followed_at"),
-        F.max("crawled_at").alias("last_crawled_at"),
-    )
+from linkrank.sources.partitions import PartitionedTable
 
-
-def combine_summaries(parts: DataFrame) -> DataFrame:
-    """Edge summaries (possibly several rows per edge) folded into one row per edge."""
-    return parts.groupBy("src", "dst").agg(
-        F.sum("sightings").cast("bigint").alias("sightings"),
-        F.min("first_followed_at").alias("first_followed_at"),
-        F.max("last_crawled_at").alias("last_crawled_at"),
-    )
+DAY_SCHEMA = "src bigint, dst bigint, sightings bigint, first_followed_at timestamp, last_crawled_at timestamp, crawl_day int"
 
 
 class EdgeTable:
-    """A log-structured edge table under ``path`` with a log of merged crawl days."""
-
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.compact_after = compact_after
-
-    @property
-    def _log_path(self) -> str:
-        return f"{self.path}/_log"
-
-    def _entries(self) -> list[tuple[int, str, bool]]:
-        """``(seq, folder, base)`` of every committed folder (one small row per batch)."""
-        log = read_log(self.spark, self._log_path, _LOG_SCHEMA)
-        rows = log.select("seq", "folder", "base").distinct().collect()
-        return sorted((int(r["seq"]), r["folder"], bool(r["base"])) for r in rows)
-
-    def _live(self) -> list[tuple[int, str, bool]]:
-        """The latest base and the batches committed after it."""
-        entries = self._entries()
-        bases = [e for e in entries if e[2]]
-        since = bases[-1][0] if bases else 0
-        return [e for e in entries if e[0] > since or (e[0] == since and e[2])]
-
-    def version(self) -> int:
-        """The sequence number of the newest commit, 0 when the table is empty."""
-        entries = self._entries()
-        return entries[-1][0] if entries else 0
-
-    def merged_days(self) -> DataFrame:
-        """``(crawl_day)`` of every merged crawl day."""
-        log = read_log(self.spark, self._log_path, _LOG_SCHEMA)
-        return log.where(F.col("crawl_day").isNotNull()).select("crawl_day").distinct()
+    """Edge sightings under ``path``, one partition per merged crawl day."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.days = PartitionedTable(spark, path, DAY_SCHEMA, "crawl_day")
+
+    def merge(self, rows: DataFrame) -> None:
+        """Merge sighting rows ``(src, dst, followed_at, crawled_at, crawl_day)`` of whole crawl days."""
+        # One small row per day, so the merged days are broadcast. A missing day counts as a day too.
+        merged = F.broadcast(self.days.keys().withColumnRenamed("crawl_day", "merged_day"))
+        fresh = rows.join(merged, F.col("crawl_day").eqNullSafe(F.col("merged_day")), "left_anti")
+        folded = fresh.groupBy("crawl_day", "src", "dst").agg(
+            F.count(F.lit(1)).alias("sightings"),
+            F.min("followed_at").alias("first_followed_at"),
+            F.max("crawled_at").alias("last_crawled_at"),
+        )
+        # Brings a day's rows together in files of a good size, and cuts large days into several.
+        self.days.write(folded.hint("rebalance", "crawl_day"))
 
     def read(self) -> DataFrame:
-        """The current table, ``(src, dst, sightings, first_followed_at, last_crawled_at)``."""
-        live = self._live()
-        if not live:
-            return empty_frame(self.spark, EDGE_TABLE_SCHEMA)
-        parts = [self.spark.read.schema(EDGE_TABLE_SCHEMA).parquet(f"{self.path}/{folder}") for _, folder, _ in live]
-        if len(parts) == 1:
-            return parts[0]
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part)
-        return combine_summaries(union)
-
-    def _commit(self, df: DataFrame, kind: str, days: list[int | None]) -> int:
-        seq = self.version() + 1
-        folder = f"{kind}-{seq}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        rows = [(seq, folder, None if d is None else int(d), kind == "base") for d in days]
-        append_log(literal_rows(self.spark, _LOG_SCHEMA, rows), self._log_path)
-        return seq
-
-    def merge(self, rows: DataFrame) -> int:
-        """Merge sighting rows ``(src, dst, followed_at, crawled_at, crawl_day)``; returns the new version.
-
-        Rows of crawl days already merged are dropped first (the set of days is
-        one small row per day, so it is broadcast). When nothing new remains the
-        version stays the same. Once more than ``compact_after`` folders are
-        live, the table is compacted into a new base.
-        """
-        fresh = rows.join(F.broadcast(self.merged_days()), "crawl_day", "left_anti")
-        new_days = [r["crawl_day"] for r in fresh.select("crawl_day").distinct().collect()]
-        if not new_days:
-            return self.version()
-        seq = self._commit(summarize_sightings(fresh), "batch", new_days)
-        if len(self._live()) > self.compact_after:
-            seq = self.compact()
-        return seq
-
-    def compact(self) -> int:
-        """Fold the live folders into one new base; returns its version."""
-        if len(self._live()) <= 1:
-            return self.version()
-        return self._commit(self.read(), "base", [None])
+        """One row per edge: ``(src, dst, sightings, first_followed_at, last_crawled_at)``."""
+        return self.days.read().groupBy("src", "dst").agg(
+            F.sum("sightings").alias("sightings"),
+            F.min("first_followed_at").alias("first_followed_at"),
+            F.max("last_crawled_at").alias("last_crawled_at"),
+        )

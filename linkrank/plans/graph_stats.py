@@ -178,7 +178,7 @@ def chunked_adjacency_export(
 def edge_table_merge(spark: SparkSession, folder: str, table_path: str | None = None, days_per_batch: int | None = None) -> DataFrame:
     """One row per distinct edge with sightings, first follow time and last crawl time.
 
-    Crawl days are merged into a versioned edge table keyed by ``(src, dst)``;
+    Crawl days are merged into an edge table with one partition per day;
     days already merged are skipped. By default all unmerged days form one
     batch, which is one pass over the edge rows.
     """
@@ -194,8 +194,6 @@ def edge_table_merge(spark: SparkSession, folder: str, table_path: str | None =
     return table.read()
 
 
-
-
 # Reference SQL (DuckDB, tables as views under their names) for the queries above.
 
 OUT_DEGREE_SQL = "SELECT src AS node, COUNT(*) AS degree FROM follows GROUP BY src"

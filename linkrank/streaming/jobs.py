@@ -1,10 +1,10 @@
 """Streaming jobs: ingest edge text, keep in-degree counts and out-adjacency current.
 
 Each job reads a table folder as a file stream (new Parquet files are new
-input), processes micro-batches with ``foreachBatch`` and commits every batch
-to a :class:`BatchTable`. The stream's checkpoint lives next to the output
-table, so a stopped job restarts where it left off: no input is lost, and a
-batch that runs twice replaces its first run.
+input), processes micro-batches with ``foreachBatch`` and writes every batch
+as one partition of a Parquet table. The stream's checkpoint lives next to the
+output table, so a stopped job restarts where it left off: no input is lost, and
+a batch that runs twice replaces its first run.
 
 ``run_until_caught_up`` uses the ``availableNow`` trigger: process everything
 present, in as many batches as the rate limit allows, then stop.
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from linkrank.operators.adjacency import lists_from_counts
 from linkrank.plans.reference_sql import edge_lines_ctes
 from linkrank.session import scratch_path
+from linkrank.sources.partitions import PartitionedTable
 from linkrank.sources.text import label_edge_lines
-from linkrank.streaming.batch_table import BatchTable
 
 LINES_SCHEMA = "file string, line_no bigint, line string"
 EDGE_ROWS_SCHEMA = "src bigint, dst bigint, followed_at timestamp, crawled_at timestamp, crawl_day int"
@@ -36,6 +36,16 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: str, max_f
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
+class BatchTable(PartitionedTable):
+    """The rows of a stream, one partition per micro-batch, in column ``batch_id``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"{schema}, batch_id bigint", "batch_id")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+
 def run_until_caught_up(stream: DataFrame, handle_batch, checkpoint: str) -> None:
     """Run ``handle_batch(df, batch_id)`` over all available input, then stop; errors propagate."""
     query = (
@@ -62,8 +72,8 @@ class EdgeIngest:
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         labelled = label_edge_lines(batch).persist()
         try:
-            self.edges.write(labelled.where("valid").select("file", "line_no", "src", "dst"), batch_id)
-            self.quarantine.write(labelled.where(~F.col("valid")).select("file", "line_no", "line"), batch_id)
+            self.edges.write_batch(labelled.where("valid").select("file", "line_no", "src", "dst"), batch_id)
+            self.quarantine.write_batch(labelled.where(~F.col("valid")).select("file", "line_no", "line"), batch_id)
         finally:
             labelled.unpersist()
 
@@ -87,7 +97,7 @@ class InDegreeCounter:
         self.table = BatchTable(spark, f"{self.path}/counts", self.SCHEMA)
 
     def handle_batch(self, updated: DataFrame, batch_id: int) -> None:
-        self.table.write(updated.select("node", "degree"), batch_id)
+        self.table.write_batch(updated.select("node", "degree"), batch_id)
 
     def run(self, edges: DataFrame) -> None:
         counts = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
@@ -101,7 +111,7 @@ class InDegreeCounter:
         query.awaitTermination()
 
     def read(self) -> DataFrame:
-        rows = self.table.read(with_batch_id=True)
+        rows = self.table.read()
         newest = rows.groupBy("node").agg(F.max(F.struct("batch_id", "degree")).alias("c"))
         return newest.select("node", F.col("c.degree").alias("degree"))
 
@@ -125,7 +135,7 @@ class AdjacencyUpserter:
         pairs = batch.groupBy(F.col("src").alias("node"), F.col("dst").alias("nbr")).agg(
             F.count(F.lit(1)).alias("n")
         )
-        self.table.write(pairs, batch_id)
+        self.table.write_batch(pairs, batch_id)
 
     def run(self, edges: DataFrame) -> None:
         run_until_caught_up(edges, self.handle_batch, f"{self.path}/_checkpoint")
@@ -139,7 +149,7 @@ def stream_edge_ingest(spark: SparkSession, folder: str, table_path: str | None
     """``(file, line_no, src, dst)``: valid edge lines ingested from a stream of ``follow_lines`` files."""
     ingest = EdgeIngest(spark, table_path or scratch_path(spark, "edge-ingest"))
     ingest.run(table_stream(spark, folder, "follow_lines", LINES_SCHEMA))
-    return ingest.edges.read()
+    return ingest.edges.read().drop("batch_id")
 
 
 def stream_in_degree(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from glob import glob
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -82,18 +83,26 @@ def test_edge_table_merges_in_any_grouping_and_skips_merged_days(spark, data_roo
     rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "follows.parquet"))
     once = EdgeTable(spark, f"{scratch}/once")
     once.merge(rows)
-    batched = EdgeTable(spark, f"{scratch}/batched", compact_after=2)
+    batched = EdgeTable(spark, f"{scratch}/batched")
     for days in ([5, 1, 2], list(range(30, 61)), [3], list(range(1, 30)), [1, 2]):
         batched.merge(rows.where(F.col("crawl_day").isin(days)))
-    assert batched.merge(rows) == batched.version()
+    files = sorted(glob(f"{scratch}/batched/**/*.parquet", recursive=True))
+    batched.merge(rows)
+    assert sorted(glob(f"{scratch}/batched/**/*.parquet", recursive=True)) == files
 
     def canon(df):
         return sorted(tuple(r) for r in df.collect())
 
     assert canon(once.read()) == canon(batched.read())
     assert once.read().agg(F.sum("sightings")).collect()[0][0] == rows.count()
-    batched.compact()
-    assert canon(once.read()) == canon(batched.read())
+
+
+def test_a_repeated_micro_batch_replaces_its_first_run(spark, scratch):
+    table = streaming.BatchTable(spark, f"{scratch}/rows", "node bigint, degree bigint")
+    assert table.read().count() == 0
+    for batch_id, node in [(0, 1), (1, 2), (1, 2), (0, 3)]:
+        table.write_batch(spark.createDataFrame([(node, 5)], "node bigint, degree bigint"), batch_id)
+    assert sorted(tuple(row) for row in table.read().collect()) == [(2, 5, 1), (3, 5, 0)]
 
 
 def test_streams_survive_a_restart(spark, data_root, scratch):
