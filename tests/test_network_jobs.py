@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from compare import assert_same_rows
 
-from linkrank.operators.pagerank import pagerank
+from linkrank.operators.pagerank import links_by_follower, pagerank, passed_on
 from linkrank.operators.periods import follow_periods
 from linkrank.plans import network
 
@@ -59,6 +59,22 @@ def test_pagerank_of_the_follow_graph(spark, data_root):
     assert found == {node: pytest.approx(score, rel=2e-5) for node, score in solved(edges, 0.85).items()}
 
 
+def test_pagerank_rounds_leave_the_links_in_place(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = links_by_follower(spark.createDataFrame([(1, 2), (2, 3), (2, 1)], "src bigint, dst bigint")).persist()
+    try:
+        assert sorted(map(tuple, links.collect())) == [(1, 2, True, 1), (2, 1, True, 2), (2, 3, False, 2)]
+        amounts = spark.createDataFrame([(1, 1.0), (2, 4.0)], "node bigint, amount double")
+        passed = passed_on(links, amounts, 0.5)
+        above_links = passed._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in above_links and "Exchange" not in above_links and "Sort [" not in above_links
+        assert sorted(map(tuple, passed.collect())) == [(1, 1.0), (2, 0.5), (3, 1.0)]
+    finally:
+        links.unpersist()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_a_follow_taken_up_again_has_two_periods(spark):
     rows = [(1, 2, 3), (1, 2, 3), (1, 2, 7), (1, 9, 8), (1, 2, 9), (1, None, 12), (4, 2, 5), (None, 2, 5), (1, 2, None)]
     found = follow_periods(spark.createDataFrame(rows, "src bigint, dst bigint, crawl_day int")).collect()
