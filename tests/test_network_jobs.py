@@ -10,6 +10,7 @@ from compare import assert_same_rows
 
 from linkrank.operators.pagerank import links_by_follower, pagerank, passed_on
 from linkrank.operators.periods import follow_periods
+from linkrank.operators.suggestions import suggest_follows, two_link_paths
 from linkrank.plans import network
 
 JOBS = [
@@ -75,6 +76,17 @@ def test_pagerank_rounds_leave_the_links_in_place(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_paths_through_one_account_are_divided_among_tasks(spark):
+    pairs = [(i, 0, 60) for i in range(1, 61)] + [(0, j, 1) for j in range(100, 140)]
+    paths, tasks = two_link_paths(spark.createDataFrame(pairs, "src bigint, dst bigint, followers bigint"), 100)
+    sizes = [len(part) for part in paths.rdd.glom().collect()]
+    assert sum(sizes) == 60 * 40 and tasks == len(sizes) == 24 and max(sizes) < 60 * 40 / 4
+    edges = spark.createDataFrame([pair[:2] for pair in pairs], "src bigint, dst bigint")
+    accounts = edges.selectExpr("explode(array(src, dst)) AS account_id")
+    found = suggest_follows(edges, accounts, k=3, paths_a_task=100).collect()
+    assert sorted(map(tuple, found)) == [(i, n + 1, 100 + n, 1) for i in range(1, 61) for n in range(3)]
+
+
 def test_a_follow_taken_up_again_has_two_periods(spark):
     rows = [(1, 2, 3), (1, 2, 3), (1, 2, 7), (1, 9, 8), (1, 2, 9), (1, None, 12), (4, 2, 5), (None, 2, 5), (1, 2, None)]
     found = follow_periods(spark.createDataFrame(rows, "src bigint, dst bigint, crawl_day int")).collect()
